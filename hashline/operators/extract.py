@@ -4,6 +4,13 @@ Posts may be redelivered: copies share a ``post_id`` and are equal in every
 column, so a post counts once however many copies arrive. Deduplication runs
 on the narrowest rows that still identify a word or mention, which keeps the
 shuffle small: tweet text crosses the network at most once per post.
+
+Because copies are equal, removing equal rows removes exactly the copies.
+That is written as ``distinct()`` over the narrow rows rather than
+``dropDuplicates`` on the id: every column is a grouping key, so Spark runs a
+hash aggregate (``dropDuplicates`` keeps a string with ``first``, which falls
+back to a sort aggregate), and a later filter or semi join on ``hashtag`` can
+be pushed below the deduplication, before its shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +21,9 @@ from hashline.functions.timefmt import utc_day
 
 
 def unique_posts(posts: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``post_id``, keeping ``columns`` (all columns when none)."""
+    """One row per post, keeping ``post_id`` and ``columns`` (all when none)."""
     cols = ["post_id", *[c for c in columns if c != "post_id"]] if columns else posts.columns
-    return posts.select(*cols).dropDuplicates(["post_id"])
+    return posts.select(*cols).distinct()
 
 
 def tokenize(
@@ -64,12 +71,12 @@ def mentions(
 def unique_mentions(posts: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:
     """Mentions of posts with copies removed: ``post_id, pos, hashtag, ts``.
 
-    A mention is identified by ``(post_id, pos)``; since copies are equal, the
-    first copy seen is as good as any. The partial aggregation before the
-    shuffle drops copies that share an input split.
+    A mention is identified by ``(post_id, pos)``; copies give equal rows, so
+    one of each is kept. The partial aggregation before the shuffle drops
+    copies that share an input split.
     """
     m = mentions(posts.select("post_id", "ts", "tweet"), separator=separator)
-    return m.dropDuplicates(["post_id", "pos"])
+    return m.distinct()
 
 
 def extract_hashtags(posts: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:

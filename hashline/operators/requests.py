@@ -17,8 +17,12 @@ from hashline.operators.timelines import EMPTY_TIMELINE, sorted_timelines
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; retried copies are equal in every column."""
-    return requests.select("request_id", "args").dropDuplicates(["request_id"])
+    """One row per ``request_id``; retried copies are equal in every column.
+
+    Equal rows are removed with ``distinct()``, a hash aggregate on both
+    columns (see :mod:`hashline.operators.extract`).
+    """
+    return requests.select("request_id", "args").distinct()
 
 
 def request_keys(requests: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:
