@@ -18,6 +18,7 @@ from hashline.operators import counts, extract, merge, requests as req, timeline
 from hashline.plans import views
 from hashline.plans.workspace import run_dir
 from hashline.sources import batch_view, count_files, tables
+from hashline.streaming import archive
 
 AS_OF = dt.datetime(2024, 3, 27, 8, 30, tzinfo=dt.timezone.utc)
 TRAILING_AS_OF = dt.date(2024, 3, 31)
@@ -299,15 +300,34 @@ def rebuild_rows(posts: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def rebuild_and_publish(
+    spark: SparkSession, posts: DataFrame, name: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
+) -> DataFrame:
+    """Recount complete hours of ``posts``, publish them as batch view ``name``, open it."""
+    root = run_dir(spark, "batch-view")
+    version = batch_view.build_batch_view(rebuild_rows(posts, as_of), root, name, buckets)
+    batch_view.publish_batch_view(spark, name, version)
+    return batch_view.open_batch_view(spark, name, fail_fast=True)
+
+
 def batch_view_rebuild(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
 ) -> DataFrame:
     """Recount complete hours of the posts, publish them as the batch view."""
-    root = run_dir(spark, "batch-view")
     name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
-    version = batch_view.build_batch_view(rebuild_rows(tables.posts(spark, tables_dir), as_of), root, name, buckets)
-    batch_view.publish_batch_view(spark, name, version)
-    return batch_view.open_batch_view(spark, name, fail_fast=True)
+    return rebuild_and_publish(spark, tables.posts(spark, tables_dir), name, as_of, buckets)
+
+
+def batch_view_rebuild_from_archive(
+    spark: SparkSession, archive_path: str, name: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
+) -> DataFrame:
+    """Recount complete hours from the day-partitioned post archive and publish them.
+
+    Day folders after ``as_of``'s UTC day are pruned before any file is read;
+    the complete-hour cut inside that day is a pushed ``ts`` filter.
+    """
+    last_day = views.utc_date(as_of).strftime("%Y%m%d")
+    return rebuild_and_publish(spark, archive.read_archive(spark, archive_path, last_day), name, as_of, buckets)
 
 
 def batch_view_load(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:

@@ -39,6 +39,13 @@ def start_archive(
     return writer.start(archive_path)
 
 
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive with ``day`` kept as its 8-character string."""
-    return spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
+def read_archive(spark: SparkSession, archive_path: str, last_day: str | None = None) -> DataFrame:
+    """The archive with ``day`` kept as its 8-character string.
+
+    ``last_day`` (``yyyyMMdd``) keeps days up to it; the condition is on the
+    partition column, so later day folders are never listed or read.
+    """
+    rows = spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
+    if last_day is not None:
+        rows = rows.where(F.col("day") <= F.lit(last_day))
+    return rows

@@ -10,8 +10,15 @@ The view is stored as an append-only log: after micro-batch ``N`` the updated
 running totals are written to ``<view>/batch_id=N`` (update output mode, so
 only keys that changed). Rewriting a replayed batch overwrites its own folder,
 which makes the sink idempotent. Readers take, per key, the total of the
-latest batch that holds it; successive totals are never summed. The log can
-be folded into a snapshot with :func:`compact_speed_view`.
+latest batch that holds it; successive totals are never summed.
+
+A log of many micro-batches is slow to read, so it is folded now and then into
+a snapshot with :func:`compact_speed_view`: the latest totals of batches up to
+``N`` are written once to ``<snapshots>/upto=N``. A reader given the
+snapshots folder reads the newest finished snapshot plus only the log batches
+after ``N`` (pruned by the ``batch_id`` partition), so reading cost follows
+the number of keys, not the number of micro-batches. Compaction never removes
+the log; a snapshot is used only once its write has finished.
 
 Two variants exist. :func:`running_counts` keeps every day forever, counting
 posts however late they arrive. :func:`expiring_counts` keeps a rolling
@@ -22,6 +29,7 @@ bounded by the retention instead of growing with history.
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +38,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hashline.functions.timefmt import hour_string_of_index, hour_index, utc_day
 from hashline.operators.extract import mentions
+from hashline.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -130,35 +139,125 @@ def _empty(spark: SparkSession, grain: str) -> DataFrame:
     return spark.createDataFrame([], view_schema(grain)).drop("batch_id")
 
 
-def read_speed_view(spark: SparkSession, view_path: str, grain: str = "day") -> DataFrame:
-    """Latest running total per key: ``hashtag, <grain>, cnt``.
-
-    A view that has no batch yet reads as empty, with a warning.
-    """
-    key = GRAINS[grain]
+def _log(spark: SparkSession, view_path: str, grain: str) -> DataFrame | None:
     try:
-        log_rows = spark.read.schema(view_schema(grain)).option("basePath", view_path).parquet(view_path)
-        log_rows.schema
+        rows = spark.read.schema(view_schema(grain)).option("basePath", view_path).parquet(view_path)
+        rows.schema
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
+        return None
+    return rows
+
+
+def _snapshots(spark: SparkSession, snapshots_path: str) -> list[tuple[int, str]]:
+    """Finished snapshots as ``(N, folder)``, newest first.
+
+    Each write takes its own folder ``upto=N.<tag>``, so a write that failed
+    half way is simply never used and nothing has to be removed.
+    """
+    found = []
+    root = snapshots_path.rstrip("/")
+    for name in storage.subfolders(spark, root):
+        head, _, _tag = name.partition(".")
+        if head.startswith("upto=") and head[5:].isdigit() and storage.committed(spark, f"{root}/{name}"):
+            found.append((int(head[5:]), f"{root}/{name}"))
+    return sorted(found, reverse=True)
+
+
+def latest_snapshot(spark: SparkSession, snapshots_path: str) -> tuple[int, str] | None:
+    """``(N, folder)`` of the newest finished snapshot, or None."""
+    found = _snapshots(spark, snapshots_path)
+    return found[0] if found else None
+
+
+def _log_rows(spark: SparkSession, view_path: str, grain: str, snapshots_path: str | None) -> DataFrame | None:
+    """Log rows (with ``batch_id``) a reader must fold, snapshot rows first."""
+    log_rows = _log(spark, view_path, grain)
+    found = latest_snapshot(spark, snapshots_path) if snapshots_path else None
+    if found is None:
+        return log_rows
+    n, folder = found
+    snap = spark.read.schema(_snapshot_schema(grain)).parquet(folder).withColumn(
+        "batch_id", F.lit(n).cast("long")
+    )
+    if log_rows is None:
+        return snap
+    return snap.unionByName(log_rows.where(F.col("batch_id") > F.lit(n)))
+
+
+def _snapshot_schema(grain: str) -> StructType:
+    return StructType(view_schema(grain).fields[:3])
+
+
+def read_speed_view(
+    spark: SparkSession, view_path: str, grain: str = "day", snapshots_path: str | None = None
+) -> DataFrame:
+    """Latest running total per key: ``hashtag, <grain>, cnt``.
+
+    With ``snapshots_path`` the newest finished snapshot stands in for the
+    log batches it covers. A view that has no batch yet reads as empty, with a
+    warning.
+    """
+    key = GRAINS[grain]
+    rows = _log_rows(spark, view_path, grain, snapshots_path)
+    if rows is None:
         log.warning("live view %s has no batches yet; reading it as empty", view_path)
         return _empty(spark, grain)
-    return log_rows.groupBy("hashtag", key).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    return rows.groupBy("hashtag", key).agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
 def read_speed_view_window(
-    spark: SparkSession, view_path: str, first_day: str, last_day: str
+    spark: SparkSession,
+    view_path: str,
+    first_day: str,
+    last_day: str,
+    snapshots_path: str | None = None,
 ) -> DataFrame:
     """The daily live view read through a retention window of days."""
-    view = read_speed_view(spark, view_path, "day")
+    view = read_speed_view(spark, view_path, "day", snapshots_path)
     return view.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
 
 
-def compact_speed_view(spark: SparkSession, view_path: str, snapshot_path: str, grain: str = "day") -> DataFrame:
-    """Fold the log into a snapshot of latest totals, written at ``snapshot_path``.
+def finished_batches(spark: SparkSession, view_path: str) -> int | None:
+    """The largest ``N`` such that log batches ``0..N`` that exist have all finished.
 
-    The snapshot has the reader's schema; the log is left in place.
+    A batch folder still being written (no ``_SUCCESS`` marker) stops the
+    scan, so a snapshot never covers a batch that may still change.
+    """
+    last = None
+    for n, name in sorted(storage.keyed_subfolders(spark, view_path, "batch_id").items()):
+        if not storage.committed(spark, f"{view_path.rstrip('/')}/{name}"):
+            break
+        last = n
+    return last
+
+
+def compact_speed_view(
+    spark: SparkSession, view_path: str, snapshots_path: str, grain: str = "day"
+) -> int | None:
+    """Fold the finished log into a snapshot ``<snapshots_path>/upto=N``; return ``N``.
+
+    The snapshot holds the latest total per key of the previous snapshot and
+    of log batches up to ``N``. It is computed by Spark (a partial/final
+    aggregate on the key, no group gathered whole) and written once to a new
+    folder; when a finished snapshot already covers ``N`` nothing is written.
+    Returns None when the log has no finished batch.
     """
-    read_speed_view(spark, view_path, grain).write.mode("errorifexists").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    n = finished_batches(spark, view_path)
+    if n is None:
+        return None
+    current = latest_snapshot(spark, snapshots_path)
+    if current is not None and current[0] >= n:
+        return current[0]
+    target = f"{snapshots_path.rstrip('/')}/upto={n}.{uuid.uuid4().hex[:12]}"
+    rows = _log_rows(spark, view_path, grain, snapshots_path)
+    key = GRAINS[grain]
+    (
+        rows.where(F.col("batch_id") <= F.lit(n))
+        .groupBy("hashtag", key)
+        .agg(F.max_by("cnt", "batch_id").alias("cnt"))
+        .write.mode("errorifexists")
+        .parquet(target)
+    )
+    return n
