@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from hashline import schemas
 from hashline.operators.requests import answer_requests, request_keys
+from hashline.streaming.dedup import once_per_id
 
 ViewOpener = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
@@ -39,10 +40,15 @@ def start_answering(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
+    """Answer each request once; ``redelivery_horizon`` bounds the id state
+    by a watermark on ``received`` (see :mod:`hashline.streaming.dedup`)."""
+    once = once_per_id(
+        requests.select("request_id", "args", "received"), "request_id", "received", redelivery_horizon
+    )
     writer = (
-        requests.select("request_id", "args")
-        .dropDuplicates(["request_id"])
+        once.select("request_id", "args")
         .writeStream.outputMode("append")
         .foreachBatch(answer_batches(open_views, answers_path))
         .option("checkpointLocation", checkpoint)

@@ -13,22 +13,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hashline import schemas
 from hashline.functions.timefmt import utc_day
+from hashline.streaming.dedup import once_per_id
 
 
-def archive_rows(posts: DataFrame) -> DataFrame:
-    """``post_id, ts, user_id, tweet, day`` of each post once."""
+def archive_rows(posts: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """``post_id, ts, user_id, tweet, day`` of each post once.
+
+    ``redelivery_horizon`` bounds the deduplication state as in
+    :mod:`hashline.streaming.dedup`.
+    """
+    rows = posts.select("post_id", "ts", "user_id", "tweet", "arrived")
     return (
-        posts.select("post_id", "ts", "user_id", "tweet")
-        .dropDuplicates(["post_id"])
+        once_per_id(rows, "post_id", "arrived", redelivery_horizon)
+        .drop("arrived")
         .withColumn("day", utc_day(F.col("ts")))
     )
 
 
 def start_archive(
-    posts: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True
+    posts: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     writer = (
-        archive_rows(posts)
+        archive_rows(posts, redelivery_horizon)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("day")

@@ -39,6 +39,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from hashline.functions.timefmt import hour_string_of_index, hour_index, utc_day
 from hashline.operators.extract import mentions
 from hashline.sources import storage
+from hashline.streaming.dedup import once_per_id
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +54,20 @@ def _key_expr(grain: str):
     raise ValueError(f"grain must be 'day' or 'hour', got {grain!r}")
 
 
-def running_counts(posts: DataFrame, grain: str = "day") -> DataFrame:
-    """``hashtag, <grain>, cnt`` running totals; no lateness limit, no expiry.
+def running_counts(posts: DataFrame, grain: str = "day", redelivery_horizon: str | None = None) -> DataFrame:
+    """``hashtag, <grain>, cnt`` running totals; no lateness limit on ``ts``, no expiry.
 
-    Deduplication state holds one key per post id; use a RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) at scale.
+    Copies are removed by :func:`hashline.streaming.dedup.once_per_id` on
+    ``post_id``: exactly and with state that grows with every post id when
+    ``redelivery_horizon`` is None, or with about one horizon of ids in state
+    (watermark on ``arrived``) when it is given. A post is counted on its
+    ``ts`` day however late it arrives either way. At scale use a RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``).
     """
     key = _key_expr(grain)
-    once = posts.select("post_id", "ts", "tweet").dropDuplicates(["post_id"])
+    once = once_per_id(
+        posts.select("post_id", "ts", "tweet", "arrived"), "post_id", "arrived", redelivery_horizon
+    )
     return (
         mentions(once)
         .groupBy("hashtag", key.alias(GRAINS[grain]))

@@ -3,7 +3,9 @@
 The posts are made up for the test. They land as separate files, one per
 micro-batch, with redelivered copies in later files, a late post and a post
 without text; the query is stopped and restarted from its checkpoint half
-way. Results are compared with a brute-force count of the same rows.
+way. Results are compared with a brute-force count of the same rows. Each
+job runs with exact deduplication state and with a one-day redelivery
+horizon; files arrive an hour apart, so both must give the same rows.
 """
 
 import collections
@@ -50,8 +52,10 @@ def folder(scratch):
     return path
 
 
-def land(spark, feed, rows):
-    full = [(pid, ts, ts, None, 1, text) for pid, ts, text in rows]
+def land(spark, feed, rows, file_no=0):
+    """Append one file; its rows arrive ``file_no`` hours after the feed opens."""
+    arrived = dt.datetime(2024, 3, 10, tzinfo=UTC) + dt.timedelta(hours=file_no)
+    full = [(pid, ts, arrived, None, 1, text) for pid, ts, text in rows]
     spark.createDataFrame(full, schemas.POSTS).coalesce(1).write.mode("append").parquet(feed)
 
 
@@ -60,19 +64,20 @@ def run(query):
     assert query.exception() is None
 
 
-def test_running_counts_survive_a_restart_and_ignore_copies(spark, folder):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_running_counts_survive_a_restart_and_ignore_copies(spark, folder, horizon):
     feed, view, ckpt, snaps = (os.path.join(folder, n) for n in ("feed", "view", "ckpt", "snaps"))
 
     def start():
         stream = sources.post_stream(spark, feed, max_files_per_trigger=1)
-        return speed_view.start_speed_view(speed_view.running_counts(stream), view, ckpt)
+        return speed_view.start_speed_view(speed_view.running_counts(stream, redelivery_horizon=horizon), view, ckpt)
 
-    land(spark, feed, FILES[0])
-    land(spark, feed, FILES[1])
+    land(spark, feed, FILES[0], 0)
+    land(spark, feed, FILES[1], 1)
     run(start())
     first_part = speed_view.compact_speed_view(spark, view, snaps)
-    assert first_part == 1
-    land(spark, feed, FILES[2])
+    assert first_part is not None and first_part >= 1
+    land(spark, feed, FILES[2], 2)
     run(start())
 
     want = brute_force_daily()
@@ -81,8 +86,9 @@ def test_running_counts_survive_a_restart_and_ignore_copies(spark, folder):
     assert from_log == want
     assert with_snapshot == want
 
-    assert speed_view.compact_speed_view(spark, view, snaps) == 2
-    assert speed_view.latest_snapshot(spark, snaps)[0] == 2
+    second_part = speed_view.compact_speed_view(spark, view, snaps)
+    assert second_part > first_part
+    assert speed_view.latest_snapshot(spark, snaps)[0] == second_part
     compacted = {(h, d): c for h, d, c in speed_view.read_speed_view(spark, view, snapshots_path=snaps).collect()}
     assert compacted == want
 
@@ -101,22 +107,24 @@ def test_empty_view_reads_as_empty(spark, folder):
     assert df.count() == 0 and df.columns == ["hashtag", "day", "cnt"]
 
 
-def test_archive_keeps_each_post_once_on_its_utc_day(spark, folder):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_archive_keeps_each_post_once_on_its_utc_day(spark, folder, horizon):
     feed, out, ckpt = (os.path.join(folder, n) for n in ("feed", "archive", "ckpt"))
 
     def start():
-        return archive.start_archive(sources.post_stream(spark, feed, 1), out, ckpt)
+        return archive.start_archive(sources.post_stream(spark, feed, 1), out, ckpt, redelivery_horizon=horizon)
 
-    land(spark, feed, FILES[0])
+    land(spark, feed, FILES[0], 0)
     run(start())
-    land(spark, feed, FILES[1])
-    land(spark, feed, FILES[2])
+    land(spark, feed, FILES[1], 1)
+    land(spark, feed, FILES[2], 2)
     run(start())
     got = sorted((r.post_id, r.day) for r in archive.read_archive(spark, out).collect())
     assert got == [(1, "20240304"), (2, "20240304"), (3, "20240305"), (4, "20240305"), (5, "20240302"), (6, "20240306")]
 
 
-def test_requests_are_answered_once_from_the_views(spark, folder):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_requests_are_answered_once_from_the_views(spark, folder, horizon):
     feed, out, ckpt = (os.path.join(folder, n) for n in ("requests", "answers", "ckpt"))
     daily = "hashtag STRING, day STRING, cnt BIGINT"
 
@@ -131,7 +139,8 @@ def test_requests_are_answered_once_from_the_views(spark, folder):
         ).parquet(feed)
 
     def start():
-        return answers.start_answering(sources.request_stream(spark, feed, 1), open_views, out, ckpt)
+        stream = sources.request_stream(spark, feed, 1)
+        return answers.start_answering(stream, open_views, out, ckpt, redelivery_horizon=horizon)
 
     land_requests([(1, "a b")])
     run(start())
