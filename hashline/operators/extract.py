@@ -68,6 +68,21 @@ def mentions(
     )
 
 
+def posts_mentioning(posts: DataFrame, tags: list[str], text_col: str = "tweet") -> DataFrame:
+    """Posts whose text holds ``#tag`` for some tag: a cheap exact pre-filter.
+
+    Every mention of ``tag`` puts ``#tag`` in the text, so no mention is lost;
+    the filter runs inside the scan stage, before any text is split.
+    """
+    if not tags:
+        return posts.where(F.lit(False))
+    cond = None
+    for tag in tags:
+        c = F.col(text_col).contains(HASHTAG_MARK + tag)
+        cond = c if cond is None else cond | c
+    return posts.where(cond)
+
+
 def unique_mentions(posts: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:
     """Mentions of posts with copies removed: ``post_id, pos, hashtag, ts``.
 

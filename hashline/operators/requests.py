@@ -44,6 +44,11 @@ def keys_of_args(spark, args: str, separator: str = WORD_SEPARATOR) -> DataFrame
     return request_keys(one, separator)
 
 
+def tags_of_args(args: str | None, separator: str = WORD_SEPARATOR) -> list[str]:
+    """The distinct hashtags one call's argument text names, split as Spark splits it."""
+    return sorted({piece for piece in (args or "").split(separator) if piece})
+
+
 def requested_tags(keys: DataFrame) -> DataFrame:
     return keys.select("hashtag").distinct()
 

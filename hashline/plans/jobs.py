@@ -28,7 +28,6 @@ POINT_TAG = "bigmatch"
 PERIOD_START = dt.datetime(2024, 2, 12, 0, tzinfo=dt.timezone.utc)
 PERIOD_END = dt.datetime(2024, 2, 19, 6, tzinfo=dt.timezone.utc)
 BATCH_VIEW_NAME = "hashtags_batch"
-BUCKETS = 8
 
 
 # Words and mentions ---------------------------------------------------------
@@ -196,11 +195,15 @@ def answer_with_views(
     fail_fast: bool = False,
     first: dt.date | None = None,
     last: dt.date | None = None,
+    tags: list[str] | None = None,
 ) -> DataFrame:
     """Answers for ``keys``; the batch view opens fail-soft from ``batch_source``.
 
     ``batch_source`` is a catalog name of a published batch view; by default the
     ``hourly_counts`` table of ``tables_dir`` is opened as the batch view.
+    ``tags``, when the caller knows every hashtag the keys name (one call's
+    arguments), narrows both views before anything else: an ``IN`` filter
+    pushed to the batch scan (and its buckets) and a text pre-filter on posts.
     """
     if batch_source is None:
         hourly = batch_view.open_batch_view_path(
@@ -208,8 +211,12 @@ def answer_with_views(
         )
     else:
         hourly = batch_view.open_batch_view(spark, batch_source, fail_fast)
+    posts = tables.posts(spark, tables_dir)
+    if tags is not None:
+        hourly = counts.batch_point_filter_any(hourly, tags)
+        posts = extract.posts_mentioning(posts, tags)
     b = views.batch_daily(hourly, first, last)
-    s = views.speed_daily(tables.posts(spark, tables_dir), first, last)
+    s = views.speed_daily(posts, first, last)
     return req.answer_requests(keys, b, s)
 
 
@@ -237,7 +244,8 @@ def request_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_result(spark: SparkSession, tables_dir: str, args: str = POINT_TAG) -> DataFrame:
     """One timeline call: the answers to ``args``, result column only."""
     keys = req.keys_of_args(spark, args)
-    return req.project_result(answer_with_views(spark, tables_dir, keys))
+    tags = req.tags_of_args(args)
+    return req.project_result(answer_with_views(spark, tables_dir, keys, tags=tags))
 
 
 def recent_answers(
@@ -273,14 +281,14 @@ def load_delivery(spark: SparkSession, lines: DataFrame, out: str) -> tuple[Data
     )
 
 
-def batch_view_build(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:
+def batch_view_build(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Write ``hourly_counts`` as a bucketed batch-view table and read it back."""
     root = run_dir(spark, "batch-view")
     version = batch_view.build_batch_view(tables.hourly_counts(spark, tables_dir), root, BATCH_VIEW_NAME, buckets)
     return spark.table(version)
 
 
-def batch_view_publish(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:
+def batch_view_publish(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Publish a build of ``hourly_counts``, then one of a delivery; read the view."""
     root = run_dir(spark, "batch-view")
     name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
@@ -301,7 +309,7 @@ def rebuild_rows(posts: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def rebuild_and_publish(
-    spark: SparkSession, posts: DataFrame, name: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
+    spark: SparkSession, posts: DataFrame, name: str, as_of: dt.datetime = AS_OF, buckets: int | None = None
 ) -> DataFrame:
     """Recount complete hours of ``posts``, publish them as batch view ``name``, open it."""
     root = run_dir(spark, "batch-view")
@@ -311,7 +319,7 @@ def rebuild_and_publish(
 
 
 def batch_view_rebuild(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, buckets: int | None = None
 ) -> DataFrame:
     """Recount complete hours of the posts, publish them as the batch view."""
     name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
@@ -319,7 +327,7 @@ def batch_view_rebuild(
 
 
 def batch_view_rebuild_from_archive(
-    spark: SparkSession, archive_path: str, name: str, as_of: dt.datetime = AS_OF, buckets: int = BUCKETS
+    spark: SparkSession, archive_path: str, name: str, as_of: dt.datetime = AS_OF, buckets: int | None = None
 ) -> DataFrame:
     """Recount complete hours from the day-partitioned post archive and publish them.
 
@@ -330,7 +338,7 @@ def batch_view_rebuild_from_archive(
     return rebuild_and_publish(spark, archive.read_archive(spark, archive_path, last_day), name, as_of, buckets)
 
 
-def batch_view_load(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:
+def batch_view_load(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Load a count-file delivery, quarantine bad lines, publish the good rows."""
     root = run_dir(spark, "batch-view")
     name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"

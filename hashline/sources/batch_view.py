@@ -41,18 +41,29 @@ def new_version_name(name: str) -> str:
     return f"{name}__v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Default number of batch-view buckets: the session's shuffle partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def build_batch_view(
     rows: DataFrame,
     root: str,
     name: str,
-    buckets: int = 8,
+    buckets: int | None = None,
     version: str | None = None,
 ) -> str:
     """Write ``rows`` as a new version of batch view ``name``; return its table.
 
     Rows are written unchanged (the build checks nothing). The data lies at
     ``root/name/<version>``; the version is registered as an external table.
+    ``buckets`` defaults to the session's ``spark.sql.shuffle.partitions``,
+    which a cluster sizes to its data, so a bucket stays near one shuffle
+    partition in size. Rows are hashed to buckets by hashtag; since the rows
+    are hourly counts, even the busiest hashtag holds one row per hour, so no
+    bucket is dominated by a hot hashtag's mention volume.
     """
+    buckets = buckets or bucket_count(rows.sparkSession)
     version = version or new_version_name(name)
     path = os.path.join(root, name, version.rsplit("__", 1)[-1])
     (

@@ -301,3 +301,16 @@ def test_missing_batch_view_is_soft_unless_fail_fast(spark):
     assert soft.count() == 0 and soft.schema == schemas.BATCH_VIEW
     with pytest.raises(Exception):
         batch_view.open_batch_view(spark, "never_published_view", fail_fast=True)
+
+
+def test_one_call_pre_filter_keeps_every_mention(spark):
+    p = posts_df(spark, [
+        (1, ts(4), "#ab #a"), (2, ts(4), "x#a"), (3, ts(4), "#b"), (4, ts(4), "# lone"), (5, ts(4), None),
+    ])
+    tags = req.tags_of_args(" a  a ")
+    assert tags == ["a"]
+    narrowed = views.speed_daily(extract.posts_mentioning(p, tags))
+    full = views.speed_daily(p)
+    assert as_set(narrowed.where(F.col("hashtag") == "a")) == as_set(full.where(F.col("hashtag") == "a"))
+    assert as_set(views.speed_daily(extract.posts_mentioning(p, [""]))) == as_set(full)
+    assert extract.posts_mentioning(p, []).count() == 0
