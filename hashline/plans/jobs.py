@@ -18,7 +18,7 @@ from hashline.operators import counts, extract, merge, requests as req, timeline
 from hashline.plans import views
 from hashline.plans.workspace import run_dir
 from hashline.sources import batch_view, count_files, tables
-from hashline.streaming import archive
+from hashline.streaming import archive, speed_view
 
 AS_OF = dt.datetime(2024, 3, 27, 8, 30, tzinfo=dt.timezone.utc)
 TRAILING_AS_OF = dt.date(2024, 3, 31)
@@ -220,6 +220,35 @@ def answer_with_views(
     return req.answer_requests(keys, b, s)
 
 
+def answer_from_saved_views(
+    spark: SparkSession,
+    keys: DataFrame,
+    batch_view_name: str,
+    live_view_path: str,
+    live_snapshots_path: str | None = None,
+    fail_fast: bool = False,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """Answers for ``keys`` from the views as deployed.
+
+    The batch side is the published batch view ``batch_view_name`` (opened
+    fail-soft unless ``fail_fast``); the live side is the view the streaming
+    job saves at ``live_view_path``, read through its newest snapshot when
+    ``live_snapshots_path`` is given. Nothing is recounted from posts, so the
+    cost follows the two views, not the post archive.
+    """
+    hourly = batch_view.open_batch_view(spark, batch_view_name, fail_fast)
+    live = speed_view.read_speed_view(spark, live_view_path, "day", live_snapshots_path)
+    if first is not None or last is not None:
+        live = merge.within_days(
+            live,
+            first.strftime("%Y%m%d") if first else "",
+            last.strftime("%Y%m%d") if last else "99999999",
+        )
+    return req.answer_requests(keys, views.batch_daily(hourly, first, last), live)
+
+
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request key's merged timeline JSON."""
     return answer_with_views(spark, tables_dir, request_keys(spark, tables_dir))

@@ -314,3 +314,22 @@ def test_one_call_pre_filter_keeps_every_mention(spark):
     assert as_set(narrowed.where(F.col("hashtag") == "a")) == as_set(full.where(F.col("hashtag") == "a"))
     assert as_set(views.speed_daily(extract.posts_mentioning(p, [""]))) == as_set(full)
     assert extract.posts_mentioning(p, []).count() == 0
+
+
+def test_merge_with_one_empty_side_returns_the_other(spark):
+    side = daily_df(spark, [("a", "20240304", 3), ("b", "20240305", 0)])
+    empty = daily_df(spark, [])
+    assert as_set(merge.lambda_merge(side, empty)) == as_set(side)
+    assert as_set(merge.lambda_merge(empty, side)) == as_set(side)
+
+
+def test_hour_merge_equals_daily_counts_when_batch_covers_every_hour(spark):
+    rows = [(i, ts(4 + i % 2, hour=i % 24, minute=i % 60), "#a #b" if i % 3 else "#a") for i in range(30)]
+    p = posts_df(spark, rows)
+    live_hours = views.speed_hourly(p)
+    batch_hours = counts.batch_hours(
+        counts.hourly_mention_counts(extract.unique_mentions(p)).select(
+            F.lit("hour").alias("label"), "date", F.col("count").cast("int").alias("count"), "hashtag"
+        )
+    )
+    assert as_set(merge.lambda_merge_hourly(batch_hours, live_hours)) == as_set(views.speed_daily(p))

@@ -16,6 +16,9 @@ import uuid
 import pytest
 
 from hashline import schemas
+from hashline.operators import requests as req
+from hashline.plans import jobs
+from hashline.sources import batch_view
 from hashline.streaming import answers, archive, sources, speed_view
 
 UTC = dt.timezone.utc
@@ -149,3 +152,64 @@ def test_requests_are_answered_once_from_the_views(spark, folder, horizon):
     got = sorted(tuple(r) for r in answers.read_answers(spark, out).collect())
     a = '{"20240304":1,"20240305":2}'
     assert got == [(1, 0, "a", a), (1, 1, "b", "{}"), (2, 0, "a", a)]
+
+
+@pytest.mark.parametrize("cut", [1, 2, 7])
+def test_running_counts_do_not_depend_on_how_the_feed_is_cut(spark, folder, cut):
+    feed, view, ckpt = (os.path.join(folder, n) for n in ("feed", "view", "ckpt"))
+    rows = [r for f in FILES for r in f]
+    for i in range(0, len(rows), cut):
+        land(spark, feed, rows[i:i + cut], i)
+    stream = sources.post_stream(spark, feed, max_files_per_trigger=2)
+    run(speed_view.start_speed_view(speed_view.running_counts(stream), view, ckpt))
+    got = {(h, d): c for h, d, c in speed_view.read_speed_view(spark, view).collect()}
+    assert got == brute_force_daily()
+
+
+def test_expiring_view_drops_posts_older_than_its_retention(spark, folder):
+    feed, view, ckpt = (os.path.join(folder, n) for n in ("feed", "view", "ckpt"))
+
+    def start():
+        stream = sources.post_stream(spark, feed, max_files_per_trigger=1)
+        return speed_view.start_speed_view(speed_view.expiring_counts(stream, "7 days"), view, ckpt)
+
+    land(spark, feed, [(1, t(1), "#a"), (2, t(20), "#a #b")], 0)
+    run(start())
+    # The watermark is now 7 days before March 20: a post of March 2 is too
+    # late and is dropped, one of March 19 still counts.
+    land(spark, feed, [(3, t(2), "#a"), (4, t(19), "#a"), (2, t(20), "#a #b")], 1)
+    run(start())
+    got = {(h, d): c for h, d, c in speed_view.read_speed_view(spark, view).collect()}
+    assert got == {("a", "20240301"): 1, ("a", "20240320"): 1, ("b", "20240320"): 1, ("a", "20240319"): 1}
+    window = speed_view.read_speed_view_window(spark, view, "20240314", "20240320")
+    assert sorted(tuple(r) for r in window.collect()) == [
+        ("a", "20240319", 1), ("a", "20240320", 1), ("b", "20240320", 1)
+    ]
+
+
+def test_requests_answered_from_the_deployed_views(spark, folder):
+    feed, view, ckpt, snaps = (os.path.join(folder, n) for n in ("feed", "view", "ckpt", "snaps"))
+
+    def start():
+        stream = sources.post_stream(spark, feed, max_files_per_trigger=1)
+        return speed_view.start_speed_view(speed_view.running_counts(stream), view, ckpt)
+
+    land(spark, feed, FILES[0], 0)
+    run(start())
+    speed_view.compact_speed_view(spark, view, snaps)
+    land(spark, feed, FILES[1], 1)
+    land(spark, feed, FILES[2], 2)
+    run(start())
+
+    name = f"deployed_{uuid.uuid4().hex[:8]}"
+    hourly = spark.createDataFrame([("hour", "2024030401", 7, "a")], schemas.BATCH_VIEW)
+    batch_view.publish_batch_view(
+        spark, name, batch_view.build_batch_view(hourly, os.path.join(folder, "batch"), name, buckets=2)
+    )
+    keys = req.keys_of_args(spark, "a zz")
+    got = sorted(tuple(r) for r in jobs.answer_from_saved_views(spark, keys, name, view, snaps).collect())
+    assert got == [(0, 0, "a", '{"20240304":7,"20240305":2}'), (0, 1, "zz", "{}")]
+    recent = jobs.answer_from_saved_views(
+        spark, keys, name, view, snaps, first=dt.date(2024, 3, 5), last=dt.date(2024, 3, 5)
+    )
+    assert sorted(tuple(r) for r in recent.collect())[0] == (0, 0, "a", '{"20240305":2}')
