@@ -11,7 +11,7 @@ two halves of the same classified DataFrame, so callers that write both should
 persist or checkpoint the classification to avoid parsing twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashline.functions.timefmt import is_valid_hour
@@ -79,17 +79,31 @@ def hourly_counts_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_count_files(spark, path: str) -> DataFrame:
-    """Delivered text files as ``file, line_no, line`` rows.
-
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; deliveries are many files of bounded size, which spreads the work.
+    """Delivered text files as ``file, line_no, line`` rows, lines split on ``\n``.
+
+    Files are read as splittable text, so a large file is spread over many
+    tasks and no task holds a whole file. Line numbers stay exact: each split
+    knows its file and start offset (``_metadata``), lines keep their order
+    inside a split, and a line's number is the count of lines in earlier
+    splits of its file plus its place in its own split. The per-split counts
+    are one small row per split; their running sum per file is a window over
+    those rows only.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("file"), F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row_id")
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file", "block", "first_row_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    return lines.join(offsets, ["file", "block"]).select(
+        "file",
+        (F.col("before") + F.col("row_id") - F.col("first_row_id") + 1).cast("long").alias("line_no"),
+        "line",
     )
-    return files.select(
-        "file", F.posexplode(F.split(body, "\n", -1)).alias("i", "line")
-    ).select("file", (F.col("i") + 1).cast("long").alias("line_no"), "line")

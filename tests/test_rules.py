@@ -9,6 +9,8 @@ written out by hand or computed by a brute-force Python count.
 import collections
 import datetime as dt
 import json
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -333,3 +335,32 @@ def test_hour_merge_equals_daily_counts_when_batch_covers_every_hour(spark):
         )
     )
     assert as_set(merge.lambda_merge_hourly(batch_hours, live_hours)) == as_set(views.speed_daily(p))
+
+
+def test_count_files_are_numbered_exactly_across_many_splits(spark, scratch):
+    folder = os.path.join(scratch, f"delivery-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # Made-up delivery files: many lines, an empty line, a carriage return, a last line without \n.
+    texts = {
+        "a.tsv": "".join(f"hour\t20240320{h % 24:02d}\t{h}\ttag{h}\n" for h in range(300)) + "\nhour\t2024032012\t1\tx\r\n",
+        "b.tsv": "hour\t2024032101\t5\tb\nlast line without newline",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = sorted(
+            (os.path.basename(r.file), r.line_no, r.line)
+            for r in count_files.load_count_files(spark, folder).collect()
+        )
+        splits = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = []
+    for name, text in texts.items():
+        body = text[:-1] if text.endswith("\n") else text
+        want += [(name, i + 1, line) for i, line in enumerate(body.split("\n"))]
+    assert splits > 5
+    assert got == sorted(want)
