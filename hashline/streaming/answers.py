@@ -16,12 +16,33 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hashline import schemas
+from hashline.operators.counts import daily_rollup
 from hashline.operators.requests import answer_requests, request_keys
+from hashline.sources.batch_view import open_batch_view
+from hashline.streaming.speed_view import read_speed_view
 from hashline.streaming.dedup import once_per_id
 
 ViewOpener = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
 
+def deployed_views(
+    batch_view_name: str,
+    live_view_path: str,
+    live_snapshots_path: str | None = None,
+    fail_fast: bool = False,
+) -> ViewOpener:
+    """A view opener for the deployed views: the published batch view rolled up
+    to days (fail-soft unless ``fail_fast``) and the live view saved by the
+    streaming job, read through its newest snapshot when one is kept."""
+
+    def open_views(session: SparkSession) -> tuple[DataFrame, DataFrame]:
+        hourly = open_batch_view(session, batch_view_name, fail_fast)
+        live = read_speed_view(session, live_view_path, "day", live_snapshots_path)
+        return daily_rollup(hourly), live
+
+    return open_views
+
+
 def answer_batches(open_views: ViewOpener, answers_path: str):
     """A ``foreachBatch`` function answering one micro-batch of requests."""
 

@@ -213,3 +213,10 @@ def test_requests_answered_from_the_deployed_views(spark, folder):
         spark, keys, name, view, snaps, first=dt.date(2024, 3, 5), last=dt.date(2024, 3, 5)
     )
     assert sorted(tuple(r) for r in recent.collect())[0] == (0, 0, "a", '{"20240305":2}')
+
+    requests_feed, out, answer_ckpt = (os.path.join(folder, n) for n in ("requests", "answers", "answer-ckpt"))
+    spark.createDataFrame([(9, t(6), "zz a")], schemas.REQUESTS).coalesce(1).write.parquet(requests_feed)
+    opener = answers.deployed_views(name, view, snaps)
+    run(answers.start_answering(sources.request_stream(spark, requests_feed, 1), opener, out, answer_ckpt))
+    streamed = sorted(tuple(r) for r in answers.read_answers(spark, out).collect())
+    assert streamed == [(9, 0, "zz", "{}"), (9, 1, "a", '{"20240304":7,"20240305":2}')]
