@@ -294,20 +294,23 @@ def hourly_counts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_delivery(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Classify delivered lines once, write good and quarantined rows, read back.
+    """Classify delivered lines in one pass and one write; return ``(good rows, quarantine)``.
 
-    Returns ``(good rows, quarantine)`` as read from ``out/good`` and
-    ``out/quarantine``.
+    Every line is parsed once and written once to ``out/classified``,
+    partitioned by ``outcome`` (``good`` or ``quarantine``). The two results
+    are read back from their own partition folders, so each reads only its
+    half and the written table cuts the lineage back to the raw lines.
     """
-    classified = count_files.classify_count_lines(lines)
-    classified.write.mode("errorifexists").parquet(os.path.join(out, "classified"))
-    stored = spark.read.parquet(os.path.join(out, "classified"))
-    count_files.bad_lines(stored).write.parquet(os.path.join(out, "quarantine"))
-    count_files.good_lines(stored).write.parquet(os.path.join(out, "good"))
-    return (
-        spark.read.parquet(os.path.join(out, "good")),
-        spark.read.parquet(os.path.join(out, "quarantine")),
+    classified = count_files.classify_count_lines(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     )
+    path = os.path.join(out, "classified")
+    classified.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    # The declared schema keeps an empty delivery (no partition folder) readable.
+    stored = spark.read.schema(classified.schema).parquet(path)
+    good = count_files.good_lines(stored.where(F.col("outcome") == "good"))
+    quarantine = count_files.bad_lines(stored.where(F.col("outcome") == "quarantine"))
+    return good, quarantine
 
 
 def batch_view_build(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:

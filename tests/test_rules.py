@@ -20,7 +20,7 @@ from hashline.functions.timefmt import is_valid_hour, utc_day, utc_hour
 from hashline.operators import counts, extract, merge
 from hashline.operators import requests as req
 from hashline.operators.timelines import sorted_timelines
-from hashline.plans import views
+from hashline.plans import jobs, views
 from hashline.sources import batch_view, count_files
 
 UTC = dt.timezone.utc
@@ -364,3 +364,14 @@ def test_count_files_are_numbered_exactly_across_many_splits(spark, scratch):
         want += [(name, i + 1, line) for i, line in enumerate(body.split("\n"))]
     assert splits > 5
     assert got == sorted(want)
+
+
+def test_a_delivery_loads_in_one_write_even_when_empty_or_all_good(spark, scratch):
+    lines = spark.createDataFrame([("f", 1, "hour\t2024032012\t3\tbig")], schemas.COUNT_LINES)
+    good, bad = jobs.load_delivery(spark, lines, os.path.join(scratch, f"load-{uuid.uuid4().hex[:8]}"))
+    assert [tuple(r) for r in good.collect()] == [("f", 1, "hour", "2024032012", 3, "big")]
+    assert bad.count() == 0
+    empty = spark.createDataFrame([], schemas.COUNT_LINES)
+    good, bad = jobs.load_delivery(spark, empty, os.path.join(scratch, f"load-{uuid.uuid4().hex[:8]}"))
+    assert good.count() == 0 and bad.count() == 0
+    assert good.columns == ["file", "line_no", "label", "date", "count", "hashtag"]
