@@ -4,20 +4,23 @@ Requests are deduplicated on ``request_id`` by streaming state, so a retried
 copy in a later micro-batch is not answered again. For every micro-batch the
 views are reopened through a caller-supplied function, so a batch view
 published during the run is used by the micro-batches that follow. Answers of
-micro-batch ``N`` are written to ``<answers>/batch_id=N``; a replayed batch
-overwrites its own folder, so each request is stored once.
+micro-batch ``N`` are written to a new folder ``<answers>/batch_id=N/attempt=T``
+(``T`` the write time in nanoseconds). A batch replayed after a restart writes
+a second attempt instead of touching the first; readers keep, per batch, only
+the newest attempt whose write finished, so each request is read once.
 """
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from hashline import schemas
 from hashline.operators.counts import daily_rollup
 from hashline.operators.requests import answer_requests, request_keys
+from hashline.sources import storage
 from hashline.sources.batch_view import open_batch_view
 from hashline.streaming.speed_view import read_speed_view
 from hashline.streaming.dedup import once_per_id
@@ -49,7 +52,8 @@ def answer_batches(open_views: ViewOpener, answers_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_daily, speed_daily = open_views(batch.sparkSession)
         answers = answer_requests(request_keys(batch), batch_daily, speed_daily)
-        answers.write.mode("overwrite").parquet(os.path.join(answers_path, f"batch_id={batch_id}"))
+        folder = os.path.join(answers_path, f"batch_id={batch_id}", f"attempt={time.time_ns()}")
+        answers.write.mode("errorifexists").parquet(folder)
 
     return handle
 
@@ -81,12 +85,27 @@ def start_answering(
     return writer.start()
 
 
+def finished_attempts(spark: SparkSession, answers_path: str) -> list[str]:
+    """Folder of the newest finished attempt of every answered batch."""
+    root = answers_path.rstrip("/")
+    chosen = []
+    for _, batch in sorted(storage.keyed_subfolders(spark, root, "batch_id").items()):
+        attempts = storage.keyed_subfolders(spark, f"{root}/{batch}", "attempt")
+        for _, attempt in sorted(attempts.items(), reverse=True):
+            folder = f"{root}/{batch}/{attempt}"
+            if storage.committed(spark, folder):
+                chosen.append(folder)
+                break
+    return chosen
+
+
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
-    """All stored answers: ``request_id, pos, hashtag, result``."""
-    schema = StructType([*schemas.ANSWERS.fields, StructField("batch_id", LongType())])
-    return (
-        spark.read.schema(schema)
-        .option("basePath", answers_path)
-        .parquet(answers_path)
-        .drop("batch_id")
-    )
+    """All stored answers: ``request_id, pos, hashtag, result``.
+
+    Only the newest finished attempt of each batch is read; the folders are
+    found by listing (one entry per attempt), never by reading data.
+    """
+    folders = finished_attempts(spark, answers_path)
+    if not folders:
+        return spark.createDataFrame([], schemas.ANSWERS)
+    return spark.read.schema(schemas.ANSWERS).parquet(*folders)

@@ -7,10 +7,12 @@ arriving in a later micro-batch, or a micro-batch replayed after a restart,
 adds nothing.
 
 The view is stored as an append-only log: after micro-batch ``N`` the updated
-running totals are written to ``<view>/batch_id=N`` (update output mode, so
-only keys that changed). Rewriting a replayed batch overwrites its own folder,
-which makes the sink idempotent. Readers take, per key, the total of the
-latest batch that holds it; successive totals are never summed.
+running totals are appended to ``<view>/batch_id=N`` (update output mode, so
+only keys that changed). Readers take, per key, the total of the latest batch
+that holds it; successive totals are never summed. That makes the sink
+idempotent without removing anything: a batch replayed after a restart
+reprocesses the same input from the same state and appends the same totals
+again, and a key's total in batch ``N`` is the same whichever copy is read.
 
 A log of many micro-batches is slow to read, so it is folded now and then into
 a snapshot with :func:`compact_speed_view`: the latest totals of batches up to
@@ -110,7 +112,7 @@ def upsert_into(view_path: str):
     """A ``foreachBatch`` function writing a batch's totals under its id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(view_path, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(view_path, f"batch_id={batch_id}"))
 
     return write
 

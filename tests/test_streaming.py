@@ -220,3 +220,16 @@ def test_requests_answered_from_the_deployed_views(spark, folder):
     run(answers.start_answering(sources.request_stream(spark, requests_feed, 1), opener, out, answer_ckpt))
     streamed = sorted(tuple(r) for r in answers.read_answers(spark, out).collect())
     assert streamed == [(9, 0, "zz", "{}"), (9, 1, "a", '{"20240304":7,"20240305":2}')]
+
+
+def test_only_the_newest_finished_attempt_of_a_batch_is_read(spark, folder):
+    out = os.path.join(folder, "answers")
+    rows = [(1, 0, "a", "{}")]
+    spark.createDataFrame(rows, schemas.ANSWERS).write.parquet(os.path.join(out, "batch_id=0", "attempt=1"))
+    newer = [(1, 0, "a", '{"20240304":1}')]
+    spark.createDataFrame(newer, schemas.ANSWERS).write.parquet(os.path.join(out, "batch_id=0", "attempt=2"))
+    os.makedirs(os.path.join(out, "batch_id=0", "attempt=3"))  # a write that has not finished
+    spark.createDataFrame([(2, 0, "b", "{}")], schemas.ANSWERS).write.parquet(os.path.join(out, "batch_id=1", "attempt=1"))
+    got = sorted(tuple(r) for r in answers.read_answers(spark, out).collect())
+    assert got == [(1, 0, "a", '{"20240304":1}'), (2, 0, "b", "{}")]
+    assert answers.read_answers(spark, os.path.join(folder, "none")).count() == 0
