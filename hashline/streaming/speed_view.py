@@ -16,7 +16,7 @@ again, and a key's total in batch ``N`` is the same whichever copy is read.
 
 A log of many micro-batches is slow to read, so it is folded now and then into
 a snapshot with :func:`compact_speed_view`: the latest totals of batches up to
-``N`` are written once to ``<snapshots>/upto=N``. A reader given the
+``N`` are written once to a new folder ``<snapshots>/upto=N.<tag>``. A reader given the
 snapshots folder reads the newest finished snapshot plus only the log batches
 after ``N`` (pruned by the ``batch_id`` partition), so reading cost follows
 the number of keys, not the number of micro-batches. Compaction never removes
@@ -245,7 +245,7 @@ def finished_batches(spark: SparkSession, view_path: str) -> int | None:
 def compact_speed_view(
     spark: SparkSession, view_path: str, snapshots_path: str, grain: str = "day"
 ) -> int | None:
-    """Fold the finished log into a snapshot ``<snapshots_path>/upto=N``; return ``N``.
+    """Fold the finished log into a snapshot ``<snapshots_path>/upto=N.<tag>``; return ``N``.
 
     The snapshot holds the latest total per key of the previous snapshot and
     of log batches up to ``N``. It is computed by Spark (a partial/final
