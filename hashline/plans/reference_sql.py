@@ -216,6 +216,10 @@ RETAINED_LIVE_VIEW = _with(*_POST_CTES, _DAILY) + (
     "SELECT hashtag, day, cnt FROM daily WHERE day BETWEEN '20240325' AND '20240331'"
 )
 
+INGESTED_POSTS = """SELECT post_id, ts, arrived, user_id, tweet,
+  strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day
+FROM posts"""
+
 ARCHIVED_POSTS = """SELECT DISTINCT post_id, ts, user_id, tweet,
   strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day
 FROM posts"""

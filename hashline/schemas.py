@@ -70,6 +70,18 @@ HOURLY_COUNTS = StructType(
     ]
 )
 
+# Delivered post rows as the ingest step stores them, each with its UTC day.
+INGESTED = StructType(
+    [
+        StructField("post_id", LongType()),
+        StructField("ts", TimestampType()),
+        StructField("arrived", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("tweet", StringType()),
+        StructField("day", StringType()),
+    ]
+)
+
 # The post archive, partitioned by UTC day.
 ARCHIVE = StructType(
     [

@@ -19,7 +19,7 @@ from hashline import schemas
 from hashline.operators import requests as req
 from hashline.plans import jobs
 from hashline.sources import batch_view
-from hashline.streaming import answers, archive, sources, speed_view
+from hashline.streaming import answers, archive, ingest, sources, speed_view
 
 UTC = dt.timezone.utc
 
@@ -233,3 +233,24 @@ def test_only_the_newest_finished_attempt_of_a_batch_is_read(spark, folder):
     got = sorted(tuple(r) for r in answers.read_answers(spark, out).collect())
     assert got == [(1, 0, "a", '{"20240304":1}'), (2, 0, "b", "{}")]
     assert answers.read_answers(spark, os.path.join(folder, "none")).count() == 0
+
+
+def test_ingest_stores_every_delivered_row_once_across_a_restart(spark, folder):
+    feed, out, ckpt = (os.path.join(folder, n) for n in ("feed", "out", "ckpt"))
+
+    def start():
+        return ingest.start_ingest(sources.post_stream(spark, feed, max_files_per_trigger=1), out, ckpt)
+
+    land(spark, feed, FILES[0], 0)
+    land(spark, feed, FILES[1], 1)
+    run(start())
+    run(start())
+    land(spark, feed, FILES[2], 2)
+    run(start())
+    got = collections.Counter(
+        (r.post_id, r.tweet, r.day) for r in ingest.read_ingested(spark, out).collect()
+    )
+    want = collections.Counter(
+        (pid, text, ts.strftime("%Y%m%d")) for rows in FILES for pid, ts, text in rows
+    )
+    assert got == want
