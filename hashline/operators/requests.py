@@ -6,6 +6,14 @@ hashtags, merge, build timelines and join back to the keys. Restricting the
 views by a semi join on the *distinct* requested hashtags keeps repeated keys
 from multiplying rows, and lets adaptive execution broadcast the key set when
 its measured size is small.
+
+The join back to the keys fans each hashtag's rows out to every key naming
+it, so a hashtag that a third of all requests name would fill one task. Such
+hashtags are spread over several tasks: a hashtag named by more than
+``rows_per_task`` keys gets ``ceil(keys / rows_per_task)`` slots, each key goes
+to one slot by a hash of its request and position, and the hashtag's rows are
+copied once per slot. The set of spread hashtags has at most
+``keys / rows_per_task`` rows, which is what makes broadcasting it safe.
 """
 
 from pyspark.sql import DataFrame
@@ -58,17 +66,46 @@ def restrict(view: DataFrame, keys: DataFrame) -> DataFrame:
     return view.join(requested_tags(keys), "hashtag", "left_semi")
 
 
-def lookup(keys: DataFrame, daily: DataFrame) -> DataFrame:
+# Keys one task takes for a single hashtag before the hashtag is spread.
+ROWS_PER_TASK = 1_000_000
+
+
+def hot_tags(keys: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``hashtag, slots`` for hashtags named by more than ``rows_per_task`` keys."""
+    return (
+        keys.groupBy("hashtag")
+        .agg(F.count(F.lit(1)).alias("named"))
+        .where(F.col("named") > rows_per_task)
+        .select("hashtag", F.ceil(F.col("named") / rows_per_task).cast("int").alias("slots"))
+    )
+
+
+def join_to_keys(keys: DataFrame, per_tag: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``keys`` left-joined with ``per_tag`` on hashtag, hot hashtags spread over slots."""
+    hot = F.broadcast(hot_tags(keys, rows_per_task))
+    slots = F.coalesce(F.col("slots"), F.lit(1))
+    left = keys.join(hot, "hashtag", "left").select(
+        *keys.columns, F.pmod(F.xxhash64("request_id", "pos"), slots).cast("int").alias("slot")
+    )
+    right = per_tag.join(hot, "hashtag", "left").select(
+        *per_tag.columns, F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")
+    )
+    return left.join(right, ["hashtag", "slot"], "left").drop("slot")
+
+
+def lookup(keys: DataFrame, daily: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``request_id, pos, hashtag, day, cnt``; one null row for an unknown key."""
-    return keys.join(restrict(daily, keys), "hashtag", "left").select(
+    return join_to_keys(keys, restrict(daily, keys), rows_per_task).select(
         "request_id", "pos", "hashtag", "day", "cnt"
     )
 
 
-def answer_requests(keys: DataFrame, batch: DataFrame, speed: DataFrame) -> DataFrame:
+def answer_requests(
+    keys: DataFrame, batch: DataFrame, speed: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """``request_id, pos, hashtag, result``: each key's merged timeline JSON."""
     timelines = sorted_timelines(lambda_merge(restrict(batch, keys), restrict(speed, keys)))
-    return keys.join(timelines, "hashtag", "left").select(
+    return join_to_keys(keys, timelines, rows_per_task).select(
         "request_id",
         "pos",
         "hashtag",

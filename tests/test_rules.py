@@ -375,3 +375,86 @@ def test_a_delivery_loads_in_one_write_even_when_empty_or_all_good(spark, scratc
     good, bad = jobs.load_delivery(spark, empty, os.path.join(scratch, f"load-{uuid.uuid4().hex[:8]}"))
     assert good.count() == 0 and bad.count() == 0
     assert good.columns == ["file", "line_no", "label", "date", "count", "hashtag"]
+
+
+# A hot hashtag --------------------------------------------------------------------
+
+def _skew_split_settings(spark):
+    """Session settings under which every sizeable join partition counts as skewed."""
+    wanted = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    return before
+
+
+def _restore(spark, before):
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_answers_stay_exact_when_one_hashtag_holds_a_third_of_all_rows(spark):
+    # One tag is in a third of the posts and a third of the requests ask for it.
+    texts = ["#hot", "#a #b", "x #c #hot", "#b", "#d #a", "#e"]
+    posts = [(i, ts(4 + i % 7, hour=i % 24), texts[i % 6]) for i in range(3000)]
+    posts += posts[:50]  # redelivered copies
+    args = ["hot", "a hot", "b", "zz c", "hot hot", "d e a"]
+    reqs = [(i, args[i % 6]) for i in range(1500)]
+    batch_rows = [("hot", "20240305", 7), ("a", "20240306", 0), ("c", "20240304", 3)]
+
+    live = collections.Counter()
+    for _, t, text in {p[0]: p for p in posts}.values():
+        for w in text.split(" "):
+            if w.startswith("#"):
+                live[(w[1:], t.strftime("%Y%m%d"))] += 1
+    merged = collections.defaultdict(dict)
+    for (tag, day), c in live.items():
+        merged[tag][day] = c
+    for tag, day, c in batch_rows:
+        merged[tag][day] = c
+
+    def timeline(tag):
+        return json.dumps(dict(sorted(merged.get(tag, {}).items())), separators=(",", ":"))
+
+    want = sorted(
+        (rid, pos, w, timeline(w))
+        for rid, a in reqs
+        for pos, w in enumerate(a.split(" "))
+        if w
+    )
+
+    before = _skew_split_settings(spark)
+    try:
+        keys = req.request_keys(requests_df(spark, reqs))
+        spread = dict(req.hot_tags(keys, rows_per_task=100).collect())
+        answers = req.answer_requests(
+            keys, daily_df(spark, batch_rows), views.speed_daily(posts_df(spark, posts)), rows_per_task=100
+        )
+        got = as_set(answers)
+        unspread = as_set(req.answer_requests(
+            keys, daily_df(spark, batch_rows), views.speed_daily(posts_df(spark, posts))
+        ))
+        looked_up = as_set(req.lookup(keys, daily_df(spark, batch_rows), rows_per_task=100))
+    finally:
+        _restore(spark, before)
+    named = collections.Counter(w for _, _, w, _ in want)
+    assert spread == {w: -(-n // 100) for w, n in named.items() if n > 100}
+    assert spread["hot"] == 10
+    assert got == want
+    assert unspread == want
+    assert looked_up == sorted(
+        (rid, pos, w, day, c)
+        for rid, pos, w, _ in want
+        for day, c in ([(d, c) for t, d, c in batch_rows if t == w] or [(None, None)])
+    )
