@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashline.llm import exact_dedup, packing, token_files
+from hashline.llm import exact_dedup, near_dedup, packing, token_files
 from hashline.sources.tables import read_table, table_path
 
 
@@ -27,6 +27,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(documents(spark, tables_dir))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the first document of its group of near copies, on runs of four words."""
+    return near_dedup.near_copies(documents(spark, tables_dir), shingle=4)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 1024 tokens."""
     return packing.packed(documents(spark, tables_dir), tokenizer_path())
