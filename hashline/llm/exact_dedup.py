@@ -100,6 +100,6 @@ def exact_copies(
         F.col("id").alias(id_col),
         keep.alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("id") == keep).alias("kept"),
+        F.col("id").eqNullSafe(keep).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )

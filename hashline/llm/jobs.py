@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashline.llm import exact_dedup, near_dedup, packing, token_files
+from hashline.llm import exact_dedup, near_dedup, packing, substring_dedup, token_files
 from hashline.sources.tables import read_table, table_path
 
 
@@ -40,3 +40,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token files and list every document as read back from them."""
     return token_files.documents(token_files.write(documents(spark, tables_dir), tokenizer_path()))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return substring_dedup.without_repeats(documents(spark, tables_dir))

@@ -173,7 +173,7 @@ def near_copies(
     Two documents are linked when their sets of ``shingle``-word runs have at least
     ``percent`` hundredths of their union in common. ``component_id`` is the smallest id
     that links lead to, and the row that has it is kept. A null, empty or wordless text has
-    no shingles and is linked with nothing. Other columns are not read.
+    no shingles and is linked with nothing; a row without an id is linked with equal sets alone. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(
@@ -225,5 +225,5 @@ def near_copies(
         F.col("doc_id").alias(id_col),
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),
-        (F.col("doc_id") == component).alias("kept"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
     )

@@ -10,9 +10,21 @@ from pyspark.sql import DataFrame
 
 from hashline.plans import workspace
 
+#: Lets Spark drop a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back."""
-    path = workspace.run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+
+    The shuffle files that led to the table are freed once it is written.
+    """
+    spark = df.sparkSession
+    path = workspace.run_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

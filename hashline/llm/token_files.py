@@ -151,10 +151,10 @@ def _shards(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 def write(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> DataFrame:
     """Write the token files of ``docs`` in ascending id order; returns the stored shards.
 
-    Each document has the ids of its whole text and then ``end_id``; a null text is empty.
+    Each document has the ids of its whole text and then ``end_id``; a null text is empty and a null id is -1.
     Rows that repeat an id are stored one after the other. Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("long"), text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias(id_col), text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
     return stored(texts.mapInArrow(functools.partial(_shards, tokenizer=tokenizer, end_id=end_id), SHARDS), "token-files")
 
 
