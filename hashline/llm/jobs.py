@@ -9,7 +9,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashline.llm import exact_dedup, near_dedup, packing, substring_dedup, token_files
+from hashline.llm import (
+    boosted_quality,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    quality_rules,
+    substring_dedup,
+    token_files,
+)
 from hashline.sources.tables import read_table, table_path
 
 
@@ -17,6 +26,10 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "documents"), "documents")
 
 
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "labels"), "labels")
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -27,16 +40,31 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(documents(spark, tables_dir))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, by boosted trees."""
+    return boosted_quality.quality_scores(documents(spark, tables_dir), labels(spark, tables_dir))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the first document of its group of near copies, on runs of four words."""
     return near_dedup.near_copies(documents(spark, tables_dir), shingle=4)
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its counts and whether the quality rules keep it."""
+    return quality_rules.judged(documents(spark, tables_dir), labels(spark, tables_dir))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 1024 tokens."""
     return packing.packed(documents(spark, tables_dir), tokenizer_path())
 
 
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by its letters."""
+    return language_id.languages(documents(spark, tables_dir))
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token files and list every document as read back from them."""
     return token_files.documents(token_files.write(documents(spark, tables_dir), tokenizer_path()))
