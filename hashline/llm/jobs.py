@@ -13,14 +13,33 @@ from hashline.llm import (
     boosted_quality,
     exact_dedup,
     language_id,
+    mixing,
     near_dedup,
     packing,
     quality_rules,
     substring_dedup,
     token_files,
+    url_rules,
 )
 from hashline.sources.tables import read_table, table_path
 
+#: The mix's tree. Sources are numbered, and each run of five belongs to one domain.
+MIX_TREE = {
+    "domain": "concat('domain', int(regexp_extract(source, '([0-9]+)$', 1)) div 5)",
+    "language": "lang",
+    "source": "source",
+}
+#: Half of the mix is English wherever a domain has enough of it; all else weighs the same.
+MIX_WEIGHTS = {(f"domain{i}", "en"): 3.0 for i in range(4)}
+
+PAGE_RULES = [
+    url_rules.Rule("allow", "com", "/"),
+    url_rules.Rule("block", "example.com", "/en/"),
+    url_rules.Rule("allow", "www.example.com", "/en/"),
+    url_rules.Rule("block", "net", "/es/"),
+    url_rules.Rule("block", "net", "/fr/"),
+]
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "documents"), "documents")
@@ -50,6 +69,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_copies(documents(spark, tables_dir), shingle=4)
 
 
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of the corpus's own size takes each document, four times at most."""
+    return mixing.mixed(documents(spark, tables_dir), tokenizer_path(), MIX_TREE, MIX_WEIGHTS)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its counts and whether the quality rules keep it."""
     return quality_rules.judged(documents(spark, tables_dir), labels(spark, tables_dir))
@@ -73,3 +97,9 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     return substring_dedup.without_repeats(documents(spark, tables_dir))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with its rule and whether it may be used."""
+    pages = read_table(spark, table_path(tables_dir, "pages"), "pages")
+    return url_rules.judged(pages, PAGE_RULES)

@@ -134,19 +134,29 @@ def train(texts: DataFrame) -> Regression:
     return fit(arrays("buckets", "<i4"), arrays("shares", "<f4"), found["label"].to_numpy(float))
 
 
+def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, training_rows: int) -> Regression:
+    return train(labelled.sample(docs, labels, "quality", training_rows, id_col, text_col))
+
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def _verdicts(part: w.Slice, model: Regression) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Counts of each text, whether they reject it, and the chance that it is good."""
+    found = w.split(part)
+    hashes = w.hashes(part, found)
+    counts = text_stats.base_counts(part, found, hashes)
+    failed = (counts["n_words"] < FEWEST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
+    return counts, failed, model.chances(model.margins(ngrams(part, found, hashes)))
+
+
 def _judged(batches: Iterator[pa.RecordBatch], model: Regression) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in w.slices(batch.column(1)):
-            found = w.split(part)
-            hashes = w.hashes(part, found)
-            counts = text_stats.base_counts(part, found, hashes)
-            chance = model.chances(model.margins(ngrams(part, found, hashes)))
+            counts, failed, chance = _verdicts(part, model)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, part.rows), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(chance)],
-                ["id", *COUNTS, "good"],
+                [batch.column(0).slice(part.first, part.rows), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(failed), pa.array(chance)],
+                ["id", *COUNTS, "base_failed", "good"],
             )
 
 
@@ -160,10 +170,26 @@ def judged(
     repeated windows. ``good`` is the calibrated chance that ``labels.quality`` is 1. A null
     text has no words. Labels other than 0 and 1 are ignored.
     """
-    model = train(labelled.sample(docs, labels, "quality", training_rows, id_col, text_col))
+    model = trained(docs, labels, id_col, text_col, training_rows)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
-    schema = "id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", good double"
-    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    schema = "id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, good double"
     return texts.mapInArrow(functools.partial(_judged, model=model), schema).select(
-        F.col("id").alias(id_col), *COUNTS, failed.alias("base_failed"), "good", (~failed & (F.col("good") >= threshold)).alias("kept")
+        F.col("id").alias(id_col), *COUNTS, "base_failed", "good", (~F.col("base_failed") & (F.col("good") >= threshold)).alias("kept")
     )
+
+
+def _accepted(batches: Iterator[pa.RecordBatch], model: Regression, text: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in w.slices(batch.column(text)):
+            _, failed, chance = _verdicts(part, model)
+            yield batch.slice(part.first, part.rows).filter(pa.array(~failed & (chance >= threshold)))
+
+
+def accepted(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    threshold: float = THRESHOLD, training_rows: int = TRAINING_ROWS,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judged` keeps, with all their columns, in one pass."""
+    model = trained(docs, labels, id_col, text_col, training_rows)
+    keep = functools.partial(_accepted, model=model, text=docs.columns.index(text_col), threshold=threshold)
+    return docs.mapInArrow(keep, docs.schema)
