@@ -97,9 +97,10 @@ def mixed(
     leaves = ", ".join(f"{k} string" for k in levels)
     plan = spark.createDataFrame(plan, f"{leaves}, whole long, rest long, parts long")
 
+    # The plan has been on the driver already, so it is small enough to send to every executor.
     # The start of the next epoch: whole parts of the order, then single documents of one part.
     draw = F.pmod(F.xxhash64(F.lit(seed), "whole", "id"), F.lit(2**31))
-    drawn = counted.join(plan, levels).withColumn("draw", draw).withColumn("part", F.floor(F.col("draw") * F.col("parts") / 2**31))
+    drawn = counted.join(F.broadcast(plan), levels).withColumn("draw", draw).withColumn("part", F.floor(F.col("draw") * F.col("parts") / 2**31))
     parts = drawn.groupBy(*levels, "part").agg(F.sum("tokens").alias("size"))
     before = F.sum("size").over(Window.partitionBy(*levels).orderBy("part")) - F.col("size")
     parts = stored(parts.withColumn("before", before), "parts")
