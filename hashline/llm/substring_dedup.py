@@ -55,13 +55,16 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
     """One row for each document (its words and their digest) and for each of its anchors."""
     for batch in batches:
         ids = batch.column(0)
-        words = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
+        counts, digests = [], []
+        for text in batch.column(1):
+            words = (text.as_py() or "").encode().split()
+            counts.append(len(words))
+            digests.append(_digest(words))
         none = lambda kind: pa.nulls(len(ids), kind)
         yield pa.RecordBatch.from_arrays(
-            [ids, none(pa.int64()), pa.array(map(len, words), pa.int64()), pa.array(map(_digest, words))],
+            [ids, none(pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
             ["id", "anchor", "n_words", "sha"],
         )
-        del words
         for row, _, anchor, _ in _windows(batch.column(1), size):
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))
             n = int(new.sum())
@@ -90,8 +93,8 @@ def _hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _trimmed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, kept = [], []
-        for text, starts in zip(batch.column(1).to_pylist(), batch.column(2)):
-            words = (text or "").encode().split()
+        for text, starts in zip(batch.column(1), batch.column(2)):
+            words = (text.as_py() or "").encode().split()
             change = np.zeros(len(words) + 1, np.int64)
             starts = starts.values.to_numpy()
             np.add.at(change, starts, 1)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from hashline.llm import words as w
 
 #: Words remembered by one Python worker, about 60 bytes each.
-MOST_WORDS = 1 << 21
+MOST_WORDS = 1 << 20
 
 # Byte-level BPE writes a byte as itself where it prints, else as the next character from 256 on.
 _PRINTS = [*range(33, 127), *range(161, 173), *range(174, 256)]
