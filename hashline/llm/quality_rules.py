@@ -129,9 +129,9 @@ def fit(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray)
 
 def train(texts: DataFrame) -> Regression:
     """Train on a bounded table of ``text, label``."""
-    found = texts.mapInArrow(_shares, "buckets binary, shares binary, label int").toPandas()
-    arrays = lambda name, kind: [np.frombuffer(x, kind) for x in found[name]]
-    return fit(arrays("buckets", "<i4"), arrays("shares", "<f4"), found["label"].to_numpy(float))
+    found = texts.mapInArrow(_shares, "buckets binary, shares binary, label int").toArrow()
+    arrays = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in found[name]]
+    return fit(arrays("buckets", "<i4"), arrays("shares", "<f4"), found["label"].to_numpy().astype(float))
 
 
 def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, training_rows: int) -> Regression:
