@@ -45,9 +45,8 @@ def count_by_date(mentions: DataFrame) -> DataFrame:
 def hourly_mention_counts(mentions: DataFrame) -> DataFrame:
     """``hashtag, date, count`` per UTC hour (``yyyyMMddHH``)."""
     return (
-        mentions.groupBy("hashtag", hour_index(F.col("ts")).alias("h"))
+        mentions.groupBy("hashtag", hour_string_of_index(hour_index(F.col("ts"))).alias("date"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .select("hashtag", hour_string_of_index(F.col("h")).alias("date"), "count")
     )
 
 

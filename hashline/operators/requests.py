@@ -105,6 +105,17 @@ def answer_requests(
 ) -> DataFrame:
     """``request_id, pos, hashtag, result``: each key's merged timeline JSON."""
     timelines = sorted_timelines(lambda_merge(restrict(batch, keys), restrict(speed, keys)))
+    return _answers(keys, timelines, rows_per_task)
+
+
+def answers_from_timelines(
+    keys: DataFrame, timelines: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``request_id, pos, hashtag, result`` looked up in stored ``hashtag, result`` rows."""
+    return _answers(keys, restrict(timelines, keys), rows_per_task)
+
+
+def _answers(keys: DataFrame, timelines: DataFrame, rows_per_task: int) -> DataFrame:
     return join_to_keys(keys, timelines, rows_per_task).select(
         "request_id",
         "pos",

@@ -5,7 +5,7 @@ bounded by the number of distinct days in the data (not by mention volume), so
 even the hottest hashtag yields one small array.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashline.functions.timeline_json import timeline_json
@@ -18,3 +18,14 @@ def sorted_timelines(merged: DataFrame) -> DataFrame:
     return merged.groupBy("hashtag").agg(
         timeline_json(F.collect_list(F.struct("day", "cnt"))).alias("result")
     )
+
+
+def top_per_day(daily: DataFrame, n: int) -> DataFrame:
+    """``day, rank, hashtag, cnt`` of the ``n`` largest counts above 0 of each day.
+
+    Equal counts rank by hashtag, compared by code point. Spark keeps ``n`` rows of a day
+    for each task before it brings them together.
+    """
+    order = Window.partitionBy("day").orderBy(F.desc("cnt"), "hashtag")
+    ranked = daily.where(F.col("cnt") > 0).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select("day", "rank", "hashtag", "cnt")

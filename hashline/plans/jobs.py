@@ -23,11 +23,13 @@ from hashline.streaming import archive, speed_view
 AS_OF = dt.datetime(2024, 3, 27, 8, 30, tzinfo=dt.timezone.utc)
 TRAILING_AS_OF = dt.date(2024, 3, 31)
 TRAILING_DAYS = 10
+TOP_PER_DAY = 10
 RETENTION_DAYS = 7
 POINT_TAG = "bigmatch"
 PERIOD_START = dt.datetime(2024, 2, 12, 0, tzinfo=dt.timezone.utc)
 PERIOD_END = dt.datetime(2024, 2, 19, 6, tzinfo=dt.timezone.utc)
 BATCH_VIEW_NAME = "hashtags_batch"
+TIMELINES_NAME = "hashtags_timelines"
 
 
 # Words and mentions ---------------------------------------------------------
@@ -168,6 +170,29 @@ def sorted_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_timelines(timelines.sorted_timelines(lambda_merge(spark, tables_dir)), path)
 
 
+def store_timelines(timeline_rows: DataFrame, root: str, name: str, buckets: int | None = None) -> str:
+    """Store ``hashtag, result`` rows as a table bucketed and sorted by hashtag; return its name.
+
+    A lookup of one hashtag reads that hashtag's bucket alone.
+    """
+    buckets = buckets or batch_view.bucket_count(timeline_rows.sparkSession)
+    version = batch_view.new_version_name(name)
+    (
+        timeline_rows.repartition(buckets, "hashtag")
+        .write.format("parquet")
+        .bucketBy(buckets, "hashtag")
+        .sortBy("hashtag")
+        .option("path", os.path.join(root, version))
+        .saveAsTable(version)
+    )
+    return version
+
+
+def daily_top_hashtags(spark: SparkSession, tables_dir: str, n: int = TOP_PER_DAY) -> DataFrame:
+    """The ``n`` most mentioned hashtags of each day of the merged timelines."""
+    return timelines.top_per_day(lambda_merge(spark, tables_dir), n)
+
+
 # Requests -------------------------------------------------------------------
 
 def request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +274,13 @@ def answer_from_saved_views(
     return req.answer_requests(keys, views.batch_daily(hourly, first, last), live)
 
 
+def answer_from_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request answers looked up in the stored table of every hashtag's timeline."""
+    rows = timelines.sorted_timelines(lambda_merge(spark, tables_dir))
+    table = store_timelines(rows, run_dir(spark, "timelines"), TIMELINES_NAME)
+    return req.answers_from_timelines(request_keys(spark, tables_dir), spark.table(table))
+
+
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request key's merged timeline JSON."""
     return answer_with_views(spark, tables_dir, request_keys(spark, tables_dir))
@@ -351,10 +383,13 @@ def rebuild_and_publish(
 
 
 def batch_view_rebuild(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, buckets: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = AS_OF,
+    buckets: int | None = None,
+    name: str = BATCH_VIEW_NAME,
 ) -> DataFrame:
-    """Recount complete hours of the posts, publish them as the batch view."""
-    name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
+    """Recount complete hours of the posts, publish them as the batch view ``name``."""
     return rebuild_and_publish(spark, tables.posts(spark, tables_dir), name, as_of, buckets)
 
 
@@ -370,10 +405,11 @@ def batch_view_rebuild_from_archive(
     return rebuild_and_publish(spark, archive.read_archive(spark, archive_path, last_day), name, as_of, buckets)
 
 
-def batch_view_load(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
-    """Load a count-file delivery, quarantine bad lines, publish the good rows."""
+def batch_view_load(
+    spark: SparkSession, tables_dir: str, buckets: int | None = None, name: str = BATCH_VIEW_NAME
+) -> DataFrame:
+    """Load a count-file delivery, quarantine bad lines, publish the good rows as batch view ``name``."""
     root = run_dir(spark, "batch-view")
-    name = f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
     good, _ = load_delivery(spark, tables.count_lines(spark, tables_dir), os.path.join(root, "delivery"))
     version = batch_view.build_batch_view(good, root, name, buckets)
     batch_view.publish_batch_view(spark, name, version)

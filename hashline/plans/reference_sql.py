@@ -110,6 +110,10 @@ WHERE ts < TIMESTAMPTZ '2024-03-27 08:00:00+00'"""
 
 MERGED_DAILY_TIMELINE = _with(*_VIEW_CTES) + "SELECT hashtag, day, cnt FROM merged"
 
+DAILY_TOP_HASHTAGS = _with(*_VIEW_CTES) + """SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, hashtag) AS rank FROM merged WHERE cnt > 0)
+WHERE rank <= 10"""
+
 HOUR_MERGED_DAILY_TIMELINE = _with(*_POST_CTES, _SPEED_HOURS, _VALID, _BATCH_HOURS, _HOUR_MERGED) + (
     "SELECT hashtag, substr(hour, 1, 8) AS day, CAST(sum(cnt) AS BIGINT) AS cnt FROM hour_merged GROUP BY ALL"
 )
@@ -194,8 +198,8 @@ good AS (
     AND regexp_full_match(date, '[0-9]{10}')
     AND try_strptime(substr(date, 1, 8), '%Y%m%d') IS NOT NULL
     AND TRY_CAST(substr(date, 9, 2) AS INTEGER) < 24
-    AND (count_text IS NULL OR (regexp_full_match(count_text, '[0-9]+')
-         AND length(count_text) <= 10 AND TRY_CAST(count_text AS BIGINT) <= 2147483647)))"""
+    AND (count_text IS NULL OR (regexp_full_match(count_text, '0*[0-9]{1,10}')
+         AND TRY_CAST(count_text AS BIGINT) <= 2147483647)))"""
 
 GOOD_COUNT_LINES = _with(_PARSED_LINES) + "SELECT file, line_no, label, date, count, hashtag FROM good"
 

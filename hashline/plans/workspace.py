@@ -1,21 +1,27 @@
 """Where jobs keep the tables, views and checkpoints they write.
 
 Written state lives in the shared folder the cluster names in
-``spark.checkpoint.dir``; a job never falls back to a machine-local folder.
+``spark.checkpoint.dir``. Only a session that runs on one machine may leave it unset
+and gets a temporary folder; on a cluster that is an error.
 Each run takes a fresh subfolder, so nothing a run reads is removed by it.
 """
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises when it is not set."""
+    """The session's ``spark.checkpoint.dir``; raises when a cluster session has none."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors share"

@@ -3,8 +3,8 @@
 Each build is written as its own table version, bucketed and sorted by
 ``hashtag`` (then ``date``), so a lookup of one hashtag reads one bucket's
 files and the daily roll-up groups within a bucket. Publishing repoints a
-catalog view at the new version with ``CREATE OR REPLACE VIEW``, which is a
-single catalog operation: readers see the old build or the new one, never a
+catalog view at the new version with ``ALTER VIEW``, which is a single catalog
+operation (``CREATE OR REPLACE VIEW`` drops the view first): readers see the old build or the new one, never a
 mix. A DataFrame opened before a publish stays bound to the version it
 resolved, and old versions' files are left in place, so it keeps reading one
 whole build. A failed write never reaches the publish step.
@@ -81,7 +81,8 @@ def build_batch_view(
 def publish_batch_view(spark: SparkSession, name: str, version: str) -> None:
     """Make ``version`` the build that readers of ``name`` see, atomically."""
     cols = ", ".join(_quote(c) for c in BATCH_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {cols} FROM {_quote(version)}")
+    change = "ALTER" if spark.catalog.tableExists(_quote(name)) else "CREATE"
+    spark.sql(f"{change} VIEW {_quote(name)} AS SELECT {cols} FROM {_quote(version)}")
 
 
 def published_version(spark: SparkSession, name: str) -> str | None:

@@ -37,8 +37,7 @@ def classify_count_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(text, FIELD_SEPARATOR, -1)
     raw_count = _field(fields, 2)
     count_ok = raw_count.isNull() | (
-        raw_count.rlike("^[0-9]+$")
-        & (F.length(raw_count) <= 10)
+        raw_count.rlike(r"^0*[0-9]{1,10}\z")
         & (raw_count.try_cast("long") <= F.lit(MAX_INT))
     )
     date = _field(fields, 1)

@@ -108,6 +108,22 @@ def test_bucketed_batch_view_rolls_up_without_a_shuffle(spark, tables_dir):
     assert "SelectedBucketsCount: 4 out of 4" in plan
 
 
+def test_hour_merge_shuffles_three_times(spark, tables_dir):
+    plan = plan_of(jobs.hourly_timelines(spark, tables_dir))
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_a_stored_timeline_is_read_from_its_bucket_alone(spark, scratch):
+    rows = spark.createDataFrame([(f"t{i}", "{}") for i in range(50)], "hashtag string, result string")
+    table = jobs.store_timelines(rows, scratch, "timelines_of_test", buckets=8)
+    shown = "spark.sql.sources.bucketing.autoBucketedScan.enabled"  # else the plan leaves the count out
+    spark.conf.set(shown, "false")
+    try:
+        assert "SelectedBucketsCount: 1 out of 8" in plan_of(spark.table(table).where("hashtag = 't7'"))
+    finally:
+        spark.conf.unset(shown)
+
+
 def test_rollups_keep_totals(spark, tables_dir):
     hourly = spark.read.parquet(os.path.join(tables_dir, "hourly_counts.parquet"))
     total = 4

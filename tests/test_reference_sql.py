@@ -20,6 +20,8 @@ CASES = [
     (jobs.lambda_merge, ref.MERGED_DAILY_TIMELINE),
     (jobs.lambda_merge_hourly, ref.HOUR_MERGED_DAILY_TIMELINE),
     (jobs.hourly_timelines, ref.MERGED_HOURLY_TIMELINE),
+    (jobs.daily_top_hashtags, ref.DAILY_TOP_HASHTAGS),
+    (jobs.answer_from_timelines, ref.REQUEST_ANSWERS),
     (jobs.trailing_timeline, ref.TRAILING_MERGED_DAYS),
     (jobs.weekly_timelines, ref.WEEKLY_MERGED_TOTALS),
     (jobs.view_disagreements, ref.DISAGREEING_DAYS),

@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -298,6 +299,40 @@ def test_publish_switches_readers_and_earlier_readers_keep_their_build(spark, sc
     assert batch_view.published_version(spark, name) == second
 
 
+def test_every_reader_finds_one_whole_build_while_builds_are_published(spark, scratch):
+    name = f"busy_view_{uuid.uuid4().hex[:6]}"
+    versions = [
+        batch_view.build_batch_view(hourly_df(spark, [("2024030401", n, "a"), ("2024030402", n, "b")]), scratch, name, buckets=2)
+        for n in (1, 2)
+    ]
+    batch_view.publish_batch_view(spark, name, versions[0])
+
+    def read(_):
+        seen = set()
+        for _ in range(15):
+            seen.add(tuple(sorted(r["count"] for r in batch_view.open_batch_view(spark, name, fail_fast=True).collect())))
+        return seen
+
+    with ThreadPoolExecutor(4) as readers:
+        found = readers.map(read, range(4))
+        for n in range(60):
+            batch_view.publish_batch_view(spark, name, versions[n % 2])
+        assert set().union(*found) <= {(1, 1), (2, 2)}
+
+
+@pytest.mark.parametrize(
+    "count, value",
+    [("00000000012", 12), ("2147483647", 2147483647), ("0002147483647", 2147483647), ("0", 0),
+     ("2147483648", None), ("12\r", None), ("12\n", None), ("", None), ("-1", None), ("99999999999", None)],
+)
+def test_counts_are_plain_digits_of_any_length_up_to_the_largest_integer(spark, count, value):
+    """Count fields made up for the test, some with line ends inside the line."""
+    line = f"hour\t2024032013\t{count}\ta"
+    lines = spark.createDataFrame([("f", 1, line)], "file string, line_no long, line string")
+    row = count_files.classify_count_lines(lines).first()
+    assert (row.reason, row["count"]) == ((None, value) if value is not None else ("bad count", None))
+
+
 def test_missing_batch_view_is_soft_unless_fail_fast(spark):
     soft = batch_view.open_batch_view(spark, "never_published_view")
     assert soft.count() == 0 and soft.schema == schemas.BATCH_VIEW

@@ -96,6 +96,21 @@ def test_running_counts_survive_a_restart_and_ignore_copies(spark, folder, horiz
     assert compacted == want
 
 
+def test_a_file_that_arrives_days_behind_is_counted_archived_and_answered(spark, folder):
+    feed, view, out = (os.path.join(folder, n) for n in ("feed", "view", "archive"))
+    for file_no, rows in ((200, [(1, t(4), "#a")]), (0, [(2, t(4), "#a #late")])):
+        land(spark, feed, rows, file_no)
+        stream = sources.post_stream(spark, feed, max_files_per_trigger=1)
+        run(speed_view.start_speed_view(speed_view.running_counts(stream), view, os.path.join(folder, "c1")))
+        run(archive.start_archive(sources.post_stream(spark, feed, 1), out, os.path.join(folder, "c2")))
+    live = speed_view.read_speed_view(spark, view)
+    assert {(r.hashtag, r.cnt) for r in live.collect()} == {("a", 2), ("late", 1)}
+    assert archive.read_archive(spark, out).count() == 2
+    answers_ = req.answer_requests(req.keys_of_args(spark, "late"), batch_view.empty_batch_view(spark).selectExpr(
+        "hashtag", "date AS day", "CAST(count AS long) AS cnt"), live)
+    assert [r.result for r in answers_.collect()] == ['{"20240304":1}']
+
+
 def test_unfinished_log_batches_are_not_compacted(spark, folder):
     view, snaps = os.path.join(folder, "view"), os.path.join(folder, "snaps")
     rows = spark.createDataFrame([("a", "20240304", 1)], "hashtag STRING, day STRING, cnt BIGINT")
