@@ -35,7 +35,7 @@ class _Memo:
     def clear(self) -> None:
         self.keys = np.zeros(self.slots, np.uint64)
         self.value = np.zeros(self.slots, np.int32)
-        self.count = 0
+        self.count = self.missed = 0
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
@@ -62,11 +62,14 @@ class _Memo:
             placed = free & (self.keys[slot] == keys[open_])
             self.value[slot[placed]] = self.count + open_[placed]
             open_, slot = open_[~placed], (slot[~placed] + 1) & (self.slots - 1)
-        ends = np.cumsum([len(r) for r in runs]) + self.starts[-1]
-        self.starts = np.append(self.starts, ends)
-        self.ids = np.append(self.ids, np.array([i for r in runs for i in r], np.uint32))
+        self.starts, self.ids = self.followed_by(runs)
         self.count += len(keys)
 
+    def followed_by(self, runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ids of the table's runs and then of ``runs``."""
+        ends = np.cumsum([len(r) for r in runs]) + self.starts[-1]
+        return np.append(self.starts, ends), np.append(self.ids, np.array([i for r in runs for i in r], np.uint32))
+
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Indexes ``start .. start + count - 1`` of every run, one run after the other."""
@@ -122,23 +125,25 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         starts, ends = cuts[:-1], cuts[1:]
         keys = w.segment_hashes(data, starts, ends) | np.uint64(1)
-        at = self.memo.find(keys)
+        memo = self.memo
+        at = memo.find(keys)
         missing = np.flatnonzero(at < 0)
-        if len(missing):
-            new, first = np.unique(keys[missing], return_index=True)
-            if self.memo.count + len(new) > self.most_words and self.memo.count:
-                self.memo.clear()
-                new, first = np.unique(keys, return_index=True)
-                missing = np.arange(len(keys))
-            where = missing[first]
-            runs = self._parts([data[a:b].tobytes().decode() for a, b in zip(starts[where], ends[where])])
-            if len(new) > self.most_words:  # more new words in one text than the table holds
-                place = np.searchsorted(new, keys)
-                yield from self._rows(part, starts, np.cumsum([0, *map(len, runs)]), np.concatenate(runs), place)
-                return
-            self.memo.add(new, runs)
-            at[missing] = self.memo.find(keys[missing])
-        yield from self._rows(part, starts, self.memo.starts, self.memo.ids, at)
+        if not len(missing):
+            yield from self._rows(part, starts, memo.starts, memo.ids, at)
+            return
+        new, first = np.unique(keys[missing], return_index=True)
+        where = missing[first]
+        runs = self._parts([data[a:b].tobytes().decode() for a, b in zip(starts[where], ends[where])])
+        at[missing] = memo.count + np.searchsorted(new, keys[missing])
+        if memo.count + len(new) <= self.most_words:
+            memo.add(new, runs)
+            yield from self._rows(part, starts, memo.starts, memo.ids, at)
+            return
+        # A full table has the frequent words, so it stays until it has missed as many as it holds.
+        yield from self._rows(part, starts, *memo.followed_by(runs), at)
+        memo.missed += len(new)
+        if memo.missed > self.most_words:
+            memo.clear()
 
     def _rows(self, part, starts, runs, ids, at) -> Iterator[np.ndarray]:
         counts = runs[at + 1] - runs[at]
