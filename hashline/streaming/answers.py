@@ -25,6 +25,8 @@ from hashline.sources.batch_view import open_batch_view
 from hashline.streaming.speed_view import read_speed_view
 from hashline.streaming.dedup import once_per_id
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 ViewOpener = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
 
@@ -47,13 +49,24 @@ def deployed_views(
 
 
 def answer_batches(open_views: ViewOpener, answers_path: str):
-    """A ``foreachBatch`` function answering one micro-batch of requests."""
+    """A ``foreachBatch`` function answering one micro-batch of requests.
+
+    A streaming query turns adaptive execution off in its session, as its own
+    state needs fixed partitions. Answering keeps no state, so it runs with
+    adaptive execution on.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_daily, speed_daily = open_views(batch.sparkSession)
-        answers = answer_requests(request_keys(batch), batch_daily, speed_daily)
-        folder = os.path.join(answers_path, f"batch_id={batch_id}", f"attempt={time.time_ns()}")
-        answers.write.mode("errorifexists").parquet(folder)
+        conf = batch.sparkSession.conf
+        before = conf.get(ADAPTIVE)
+        conf.set(ADAPTIVE, "true")
+        try:
+            batch_daily, speed_daily = open_views(batch.sparkSession)
+            answers = answer_requests(request_keys(batch), batch_daily, speed_daily)
+            folder = os.path.join(answers_path, f"batch_id={batch_id}", f"attempt={time.time_ns()}")
+            answers.write.mode("errorifexists").parquet(folder)
+        finally:
+            conf.set(ADAPTIVE, before)
 
     return handle
 

@@ -18,7 +18,7 @@ A log of many micro-batches is slow to read, so it is folded now and then into
 a snapshot with :func:`compact_speed_view`: the latest totals of batches up to
 ``N`` are written once to a new folder ``<snapshots>/upto=N.<tag>``. A reader given the
 snapshots folder reads the newest finished snapshot plus only the log batches
-after ``N`` (pruned by the ``batch_id`` partition), so reading cost follows
+after ``N`` (found by folder name), so reading cost follows
 the number of keys, not the number of micro-batches. Compaction never removes
 the log; a snapshot is used only once its write has finished.
 
@@ -148,9 +148,20 @@ def _empty(spark: SparkSession, grain: str) -> DataFrame:
     return spark.createDataFrame([], view_schema(grain)).drop("batch_id")
 
 
-def _log(spark: SparkSession, view_path: str, grain: str) -> DataFrame | None:
+def _log(spark: SparkSession, view_path: str, grain: str, after: int | None = None) -> DataFrame | None:
+    """Rows of the log, or of its batches later than ``after``; None when there are none.
+
+    Of the batches up to ``after`` only the folder names are seen, not the files in them.
+    """
+    paths = [view_path]
+    if after is not None:
+        root = view_path.rstrip("/")
+        batches = storage.keyed_subfolders(spark, root, "batch_id")
+        paths = [f"{root}/{name}" for n, name in sorted(batches.items()) if n > after]
+        if not paths:
+            return None
     try:
-        rows = spark.read.schema(view_schema(grain)).option("basePath", view_path).parquet(view_path)
+        rows = spark.read.schema(view_schema(grain)).option("basePath", view_path).parquet(*paths)
         rows.schema
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
@@ -182,17 +193,17 @@ def latest_snapshot(spark: SparkSession, snapshots_path: str) -> tuple[int, str]
 
 def _log_rows(spark: SparkSession, view_path: str, grain: str, snapshots_path: str | None) -> DataFrame | None:
     """Log rows (with ``batch_id``) a reader must fold, snapshot rows first."""
-    log_rows = _log(spark, view_path, grain)
     found = latest_snapshot(spark, snapshots_path) if snapshots_path else None
     if found is None:
-        return log_rows
+        return _log(spark, view_path, grain)
     n, folder = found
+    log_rows = _log(spark, view_path, grain, after=n)
     snap = spark.read.schema(_snapshot_schema(grain)).parquet(folder).withColumn(
         "batch_id", F.lit(n).cast("long")
     )
     if log_rows is None:
         return snap
-    return snap.unionByName(log_rows.where(F.col("batch_id") > F.lit(n)))
+    return snap.unionByName(log_rows)
 
 
 def _snapshot_schema(grain: str) -> StructType:
@@ -228,14 +239,18 @@ def read_speed_view_window(
     return view.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
 
 
-def finished_batches(spark: SparkSession, view_path: str) -> int | None:
+def finished_batches(spark: SparkSession, view_path: str, after: int | None = None) -> int | None:
     """The largest ``N`` such that log batches ``0..N`` that exist have all finished.
 
+    Batches up to ``after`` are known to have finished and are not looked into.
+
     A batch folder still being written (no ``_SUCCESS`` marker) stops the
     scan, so a snapshot never covers a batch that may still change.
     """
-    last = None
+    last = after
     for n, name in sorted(storage.keyed_subfolders(spark, view_path, "batch_id").items()):
+        if after is not None and n <= after:
+            continue
         if not storage.committed(spark, f"{view_path.rstrip('/')}/{name}"):
             break
         last = n
@@ -243,7 +258,7 @@ def finished_batches(spark: SparkSession, view_path: str) -> int | None:
 
 
 def compact_speed_view(
-    spark: SparkSession, view_path: str, snapshots_path: str, grain: str = "day"
+    spark: SparkSession, view_path: str, snapshots_path: str, grain: str = "day", first_day: str | None = None
 ) -> int | None:
     """Fold the finished log into a snapshot ``<snapshots_path>/upto=N.<tag>``; return ``N``.
 
@@ -251,17 +266,21 @@ def compact_speed_view(
     of log batches up to ``N``. It is computed by Spark (a partial/final
     aggregate on the key, no group gathered whole) and written once to a new
     folder; when a finished snapshot already covers ``N`` nothing is written.
-    Returns None when the log has no finished batch.
+    Days before ``first_day`` are left out, so the snapshots of an expiring
+    view stay as small as its retention. Returns None when the log has no
+    finished batch.
     """
-    n = finished_batches(spark, view_path)
+    current = latest_snapshot(spark, snapshots_path)
+    n = finished_batches(spark, view_path, current[0] if current else None)
     if n is None:
         return None
-    current = latest_snapshot(spark, snapshots_path)
     if current is not None and current[0] >= n:
         return current[0]
     target = f"{snapshots_path.rstrip('/')}/upto={n}.{uuid.uuid4().hex[:12]}"
     rows = _log_rows(spark, view_path, grain, snapshots_path)
     key = GRAINS[grain]
+    if first_day is not None:
+        rows = rows.where(F.col(key) >= F.lit(first_day))
     (
         rows.where(F.col("batch_id") <= F.lit(n))
         .groupBy("hashtag", key)

@@ -120,6 +120,39 @@ def test_unfinished_log_batches_are_not_compacted(spark, folder):
     assert speed_view.compact_speed_view(spark, view, snaps) == 0
 
 
+def test_files_of_batches_that_a_snapshot_covers_are_not_listed(spark, folder):
+    view, snaps = os.path.join(folder, "view"), os.path.join(folder, "snaps")
+    schema = "hashtag STRING, day STRING, cnt BIGINT"
+    old, new = [("a", "20240304", 1), ("old", "20240201", 3)], [("a", "20240304", 2)]
+    spark.createDataFrame(old, schema).write.parquet(os.path.join(view, "batch_id=0"))
+    assert speed_view.compact_speed_view(spark, view, snaps, first_day="20240301") == 0
+    spark.createDataFrame(new, schema).write.parquet(os.path.join(view, "batch_id=1"))
+    found = speed_view.read_speed_view(spark, view, snapshots_path=snaps)
+    assert [tuple(r) for r in found.collect()] == [("a", "20240304", 2)]
+    assert not [f for f in found.inputFiles() if "batch_id=0" in f]
+
+
+def test_answers_rise_while_the_live_stream_runs(spark, folder):
+    feed, view, ckpt = (os.path.join(folder, n) for n in ("feed", "view", "ckpt"))
+    name = f"unpublished_{uuid.uuid4().hex[:8]}"
+    land(spark, feed, FILES[0], 0)
+    query = speed_view.start_speed_view(
+        speed_view.running_counts(sources.post_stream(spark, feed)), view, ckpt, available_now=False
+    )
+    try:
+        seen = []
+        for rows in ([(7, t(4), "#a")], [(8, t(4), "#a #a")]):
+            query.processAllAvailable()
+            seen += jobs.answer_from_saved_views(spark, req.keys_of_args(spark, "a"), name, view).collect()
+            land(spark, feed, rows, 1)
+        query.processAllAvailable()
+        assert query.isActive
+        seen += jobs.answer_from_saved_views(spark, req.keys_of_args(spark, "a"), name, view).collect()
+    finally:
+        query.stop()
+    assert [r.result for r in seen] == ['{"20240304":2}', '{"20240304":3}', '{"20240304":5}']
+
+
 def test_empty_view_reads_as_empty(spark, folder):
     df = speed_view.read_speed_view(spark, os.path.join(folder, "nothing"))
     assert df.count() == 0 and df.columns == ["hashtag", "day", "cnt"]
@@ -147,6 +180,7 @@ def test_requests_are_answered_once_from_the_views(spark, folder, horizon):
     daily = "hashtag STRING, day STRING, cnt BIGINT"
 
     def open_views(session):
+        assert session.conf.get("spark.sql.adaptive.enabled") == "true"
         batch = session.createDataFrame([("a", "20240304", 1)], daily)
         live = session.createDataFrame([("a", "20240304", 5), ("a", "20240305", 2)], daily)
         return batch, live
