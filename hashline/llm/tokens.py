@@ -9,6 +9,7 @@ lacks go to the tokenizer. Rows with white space other than ASCII are encoded wh
 from __future__ import annotations
 
 import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ MOST_WORDS = 1 << 20
 # Byte-level BPE writes a byte as itself where it prints, else as the next character from 256 on.
 _PRINTS = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTS)}
+_SPACE_CHAR = chr(_BYTE_CHARS[32])
 
 
 class _Memo:
@@ -102,7 +104,11 @@ class Encoder:
         out, other, model = [None] * len(parts), [], self.tokenizer.model
         for i, part in enumerate(parts):
             if (part[1:] if part[0] == " " else part).isalpha():
-                out[i] = [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
+                if part.isascii():  # letters and at most a space before them
+                    chars = part.replace(" ", _SPACE_CHAR)
+                else:
+                    chars = part.encode().decode("latin-1").translate(_BYTE_CHARS)
+                out[i] = [t.id for t in model.tokenize(chars)]
             else:
                 other.append(i)
         for i, ids in zip(other, self._whole([parts[i] for i in other])):
@@ -160,5 +166,9 @@ class Encoder:
 
 @functools.lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """This worker's encoder, kept from task to task."""
+    """This worker's encoder, kept from task to task.
+
+    Each task has a core of its own, where the tokenizer's threads would only wait for each other.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
