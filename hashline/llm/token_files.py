@@ -59,10 +59,15 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         chosen = _frequent(pairs[~ends[:-1]], (MOST_RULES - made) // (ROUNDS - round_))
         if not len(chosen):
             break
-        maybe = np.zeros(1 << 18, bool)  # most other pairs are ruled out by 18 bits of a hash
-        maybe[_slot(chosen)] = True
-        at = np.flatnonzero(maybe[_slot(pairs)] & ~ends[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # One rule for each slot of a table; a pair whose slot is taken waits for the next round.
+        _, first = np.unique(_slot(chosen), return_index=True)
+        first.sort()
+        chosen = chosen[first]
+        rule_at = np.full(1 << 18, -1, np.int16)
+        rule_at[_slot(chosen)] = np.arange(len(chosen))
+        rule = rule_at[_slot(pairs)]
+        at = np.flatnonzero((rule >= 0) & ~ends[:-1])
+        rule = rule[at].astype(np.int64)
         found = chosen[rule] == pairs[at]
         at, rule = at[found], rule[found]
         # Of overlapping pairs, take the first, third and so on.
