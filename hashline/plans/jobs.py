@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashline.operators import counts, extract, merge, requests as req, timelines
+from hashline.operators import counts, extract, merge, receipt, requests as req, timelines
 from hashline.plans import views
 from hashline.plans.workspace import run_dir
 from hashline.sources import batch_view, count_files, tables
@@ -286,6 +286,13 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_with_views(spark, tables_dir, request_keys(spark, tables_dir))
 
 
+def answers_at_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request key's timeline as it stood when the request was received."""
+    return receipt.answers_at_receipt(
+        tables.requests(spark, tables_dir), tables.posts(spark, tables_dir), daily_rollup(spark, tables_dir)
+    )
+
+
 def batch_view_failsoft(
     spark: SparkSession, tables_dir: str, fail_fast: bool = False, view_name: str | None = None
 ) -> DataFrame:

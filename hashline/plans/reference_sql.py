@@ -166,6 +166,28 @@ LIVE_ONLY_ANSWERS = _with(*_POST_CTES, _DAILY, _timelines("daily"), _REQUESTS_ON
     "SELECT request_id, pos, hashtag, result FROM answers"
 )
 
+ANSWERS_AT_RECEIPT = _with(
+    *_POST_CTES,
+    _VALID,
+    _BATCH,
+    _REQUESTS_ONCE,
+    _KEYS,
+    "arrivals AS (SELECT post_id, min(arrived) AS arrived FROM posts GROUP BY ALL)",
+    "asked AS (SELECT * FROM request_keys JOIN"
+    " (SELECT request_id, min(received) AS received FROM requests GROUP BY ALL) USING (request_id))",
+    """live AS (
+  SELECT request_id, k.pos, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day, count(*) AS cnt
+  FROM asked k JOIN mentions m USING (hashtag) JOIN arrivals a USING (post_id)
+  WHERE arrived <= received GROUP BY ALL)""",
+    """loaded AS (
+  SELECT request_id, pos, day, cnt FROM asked JOIN batch USING (hashtag)
+  WHERE day < strftime(received AT TIME ZONE 'UTC', '%Y%m%d'))""",
+    """timelines AS (
+  SELECT request_id, pos, '{' || string_agg('"' || day || '":' || coalesce(b.cnt, l.cnt), ',' ORDER BY day) || '}' AS result
+  FROM loaded b FULL JOIN live l USING (request_id, pos, day) GROUP BY ALL)""",
+) + """SELECT request_id, pos, hashtag, coalesce(result, '{}') AS result
+FROM request_keys LEFT JOIN timelines USING (request_id, pos)"""
+
 REQUEST_REPLIES = _with(*_VIEW_CTES, _timelines("merged"), _REQUESTS_ONCE, _KEYS, _ANSWERS) + """SELECT
   r.request_id,
   coalesce(list(a.result ORDER BY a.pos) FILTER (WHERE a.pos IS NOT NULL), CAST([] AS VARCHAR[])) AS results

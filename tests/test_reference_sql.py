@@ -31,6 +31,7 @@ CASES = [
     (jobs.speed_lookup, ref.LIVE_LOOKUP),
     (jobs.batch_lookup, ref.BATCH_LOOKUP),
     (jobs.answer_requests, ref.REQUEST_ANSWERS),
+    (jobs.answers_at_receipt, ref.ANSWERS_AT_RECEIPT),
     (jobs.batch_view_failsoft, ref.LIVE_ONLY_ANSWERS),
     (jobs.request_responses, ref.REQUEST_REPLIES),
     (jobs.project_result, ref.CALL_ANSWERS),
