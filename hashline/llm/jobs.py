@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashline.llm import (
     boosted_quality,
     exact_dedup,
+    filter_audit,
     language_id,
     mixing,
     near_dedup,
@@ -20,6 +22,7 @@ from hashline.llm import (
     substring_dedup,
     token_files,
     url_rules,
+    whitening,
 )
 from hashline.sources.tables import read_table, table_path
 
@@ -103,3 +106,17 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with its rule and whether it may be used."""
     pages = read_table(spark, table_path(tables_dir, "pages"), "pages")
     return url_rules.judged(pages, PAGE_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its 16 leading axes.
+
+    ``deviation`` is null where it is beyond 64 bits, which takes a billion vectors.
+    """
+    vectors = read_table(spark, table_path(tables_dir, "embeddings"), "embeddings")
+    return whitening.whitened(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_audit_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes in each language, at every step of every order of them."""
+    return filter_audit.audited(filter_audit.failure_counts(documents(spark, tables_dir), labels(spark, tables_dir)))
