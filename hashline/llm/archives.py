@@ -35,6 +35,8 @@ ARC_FIELDS = {
 }
 #: A written archive is closed once it has this many bytes; a longer record has one to itself.
 FILE_BYTES = 16 << 20
+#: How hard gzip tries, from 1 to 9.
+LEVEL = 4
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -161,7 +163,7 @@ def warc_date(date: str | None) -> str:
 
 
 def warc_record(row: dict, collection: str) -> bytes:
-    """One WARC record without the blank lines that end it."""
+    """One WARC record with the blank lines that end it."""
     date, url = warc_date(row["date"]), " ".join((row["url"] or "-").split())
     revisit = row["first"] is not None
     plain = not row["head"]
@@ -182,26 +184,36 @@ def warc_record(row: dict, collection: str) -> bytes:
     fields["Content-Type"] = (row["content_type"] or "application/octet-stream") if plain else "application/http; msgtype=response"
     fields["Content-Length"] = str(len(block))
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block
+    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + RECORD_END
 
 
-def joined_files(records: Iterable[bytes], between: bytes, start: bytes = b"", limit: int = FILE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Records put together into whole files of about ``limit`` bytes, one row each."""
+def packed_files(records: Iterable[bytes], start: bytes = b"", limit: int = FILE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Records put together into whole files of about ``limit`` bytes, one row each.
+
+    ``start`` and every record are gzip members of their own, so a reader can begin at any of them.
+    """
+    pack = lambda data: gzip.compress(data, LEVEL, mtime=0)
+    file = lambda parts: pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], ["content"])
+    first = [pack(start)] if start else []
     parts, size = [], 0
-    for record in records:
+    for record in map(pack, records):
         if parts and size + len(record) > limit:
-            yield pa.RecordBatch.from_arrays([pa.array([start + between.join(parts)], pa.binary())], ["content"])
+            yield file(first + parts)
             parts, size = [], 0
         parts.append(record)
         size += len(record)
     if parts:
-        yield pa.RecordBatch.from_arrays([pa.array([start + between.join(parts)], pa.binary())], ["content"])
+        yield file(first + parts)
 
 
-def write_files(files: DataFrame, path: str, end: str) -> None:
-    """Write each row's ``content`` and ``end`` to a file of its own."""
+def write_files(files: DataFrame, path: str) -> None:
+    """Write each row's ``content``, made of gzip members, to a file of its own.
+
+    Spark ends every row of a text file with a separator; here that is one more, empty member.
+    """
+    end = gzip.compress(b"", mtime=0).decode("latin-1")
     text = files.select(F.col("content").cast("string").alias("value"))
-    text.write.option("maxRecordsPerFile", 1).option("lineSep", end).text(path)
+    text.write.options(maxRecordsPerFile=1, lineSep=end, encoding="ISO-8859-1").text(path)
 
 
 def with_digests(records: DataFrame) -> DataFrame:
@@ -217,7 +229,7 @@ def with_digests(records: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, collection: str, least_bytes: int = 0) -> None:
-    """Write records as WARC files under ``path``, which must not exist yet.
+    """Write records as gzip WARC files under ``path``, which must not exist yet.
 
     ``records`` has the columns of :func:`read_arc` and ``id``, a number that no other record of
     the ``collection`` has. Of records with equal payloads of at least ``least_bytes`` bytes, the one
@@ -235,9 +247,9 @@ def write_warc(records: DataFrame, path: str, collection: str, least_bytes: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r.to_pylist()[0] for batch in batches for r in (batch.slice(i, 1) for i in range(len(batch))))
-        return joined_files((warc_record(r, collection) for r in rows), RECORD_END)
+        return packed_files(warc_record(r, collection) for r in rows)
 
-    write_files(told.mapInArrow(write, "content binary"), path, RECORD_END.decode())
+    write_files(told.mapInArrow(write, "content binary"), path)
 
 
 def warc_records(stream: io.BufferedIOBase) -> Iterator[dict]:

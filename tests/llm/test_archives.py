@@ -102,5 +102,6 @@ def test_null_columns_repeated_rows_and_empty_tables(spark, tmp_path):
 
 
 def test_long_pages_have_files_of_their_own():
-    files = list(archives.joined_files([b"a" * 60, b"b" * 60, b"c" * 500, b"d"], b"|", b">", limit=130))
-    assert [f.column(0)[0].as_py() for f in files] == [b">" + b"a" * 60 + b"|" + b"b" * 60, b">" + b"c" * 500, b">d"]
+    pages = [bytes([65 + i]) * 60 for i in range(2)] + [bytes(range(256)) * 2, b"d"]
+    files = [f.column(0)[0].as_py() for f in archives.packed_files(pages, b">", limit=80)]
+    assert [gzip.decompress(f) for f in files] == [b">" + pages[0] + pages[1], b">" + pages[2], b">d"]
