@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hashline.llm.scratch import stored
+
 #: Values of a record's header line in each version of the ARC format.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
@@ -36,7 +38,7 @@ ARC_FIELDS = {
 #: A written archive is closed once it has this many bytes; a longer record has one to itself.
 FILE_BYTES = 16 << 20
 #: How hard gzip tries, from 1 to 9.
-LEVEL = 4
+LEVEL = 2
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -242,11 +244,13 @@ def write_warc(records: DataFrame, path: str, collection: str, least_bytes: int
         own.where((F.octet_length("payload") >= least_bytes) & F.col("id").isNotNull())
         .groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     )
+    # Stored, so its size is known: Spark sends a small table to every task and pages needn't be shuffled.
+    repeated = stored(repeated, "repeated-payloads")
     first = F.when((F.octet_length("payload") >= least_bytes) & (F.col("id") > F.col("first")), F.col("first"))
     told = own.join(repeated, "digest", "left").select("digest", *columns, first.alias("first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r.to_pylist()[0] for batch in batches for r in (batch.slice(i, 1) for i in range(len(batch))))
+        rows = (r for batch in batches for at in range(0, len(batch), 64) for r in batch.slice(at, 64).to_pylist())
         return packed_files(warc_record(r, collection) for r in rows)
 
     write_files(told.mapInArrow(write, "content binary"), path)
