@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashline.operators import counts, extract, merge, receipt, requests as req, timelines
-from hashline.plans import views
+from hashline.functions.timefmt import hour_index
+from hashline.operators import authors, counts, extract, merge, ranges, receipt, requests as req, timelines
+from hashline.plans import cycle, pairs, views
 from hashline.plans.workspace import run_dir
 from hashline.sources import batch_view, count_files, tables
 from hashline.streaming import archive, speed_view
@@ -28,6 +29,8 @@ RETENTION_DAYS = 7
 POINT_TAG = "bigmatch"
 PERIOD_START = dt.datetime(2024, 2, 12, 0, tzinfo=dt.timezone.utc)
 PERIOD_END = dt.datetime(2024, 2, 19, 6, tzinfo=dt.timezone.utc)
+LATE_CUT = dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc)
+RANGE_HOURS = 240
 BATCH_VIEW_NAME = "hashtags_batch"
 TIMELINES_NAME = "hashtags_timelines"
 
@@ -170,18 +173,19 @@ def sorted_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_timelines(timelines.sorted_timelines(lambda_merge(spark, tables_dir)), path)
 
 
-def store_timelines(timeline_rows: DataFrame, root: str, name: str, buckets: int | None = None) -> str:
-    """Store ``hashtag, result`` rows as a table bucketed and sorted by hashtag; return its name.
+def store_by_hashtag(rows: DataFrame, root: str, name: str, *order: str, buckets: int | None = None) -> str:
+    """Store ``rows`` as a table bucketed and sorted by hashtag, then by ``order``; return its name.
 
     A lookup of one hashtag reads that hashtag's bucket alone.
     """
-    buckets = buckets or batch_view.bucket_count(timeline_rows.sparkSession)
+    buckets = buckets or batch_view.bucket_count(rows.sparkSession)
     version = batch_view.new_version_name(name)
     (
-        timeline_rows.repartition(buckets, "hashtag")
+        rows.repartition(buckets, "hashtag")
         .write.format("parquet")
         .bucketBy(buckets, "hashtag")
-        .sortBy("hashtag")
+        .sortBy("hashtag", *order)
+        .options(**batch_view.BLOOM_FILTER)
         .option("path", os.path.join(root, version))
         .saveAsTable(version)
     )
@@ -277,7 +281,7 @@ def answer_from_saved_views(
 def answer_from_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request answers looked up in the stored table of every hashtag's timeline."""
     rows = timelines.sorted_timelines(lambda_merge(spark, tables_dir))
-    table = store_timelines(rows, run_dir(spark, "timelines"), TIMELINES_NAME)
+    table = store_by_hashtag(rows, run_dir(spark, "timelines"), TIMELINES_NAME)
     return req.answers_from_timelines(request_keys(spark, tables_dir), spark.table(table))
 
 
@@ -324,8 +328,51 @@ def recent_answers(
     return answer_with_views(spark, tables_dir, request_keys(spark, tables_dir), first=first, last=as_of)
 
 
+def range_totals(spark: SparkSession, tables_dir: str, hours: int = RANGE_HOURS) -> DataFrame:
+    """Each request key's batch total over the ``hours`` whole hours before its request.
+
+    Answered from running totals, which are stored by hashtag first.
+    """
+    totals = ranges.running_totals(tables.hourly_counts(spark, tables_dir))
+    stored = spark.table(store_by_hashtag(totals, run_dir(spark, "running-totals"), "hashtags_running_totals", "hour"))
+    requests = tables.requests(spark, tables_dir)
+    end = requests.groupBy("request_id").agg(hour_index(F.min("received")).alias("end"))
+    keys = req.request_keys(requests).join(end, "request_id").withColumn("start", F.col("end") - hours)
+    return ranges.range_totals(keys, stored).select("request_id", "pos", "hashtag", "cnt")
+
+
+def answers_by_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request answers from the pair of views that was published on the day of the request."""
+    name = f"hashtags_pair_{uuid.uuid4().hex[:8]}"
+    return pairs.answers_by_day(
+        spark, tables.requests(spark, tables_dir), tables.posts(spark, tables_dir), name, run_dir(spark, "view-pairs")
+    )
+
+
+def weekly_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many authors used each hashtag in each week, from stored hourly summaries."""
+    path = os.path.join(run_dir(spark, "authors"), "hourly")
+    authors.hourly_authors(tables.posts(spark, tables_dir)).write.parquet(path)
+    return authors.weekly_authors(spark.read.parquet(path))
+
+
 # Batch view builds ----------------------------------------------------------
 
+def late_posts_recount(spark: SparkSession, tables_dir: str, cut: dt.datetime = LATE_CUT) -> DataFrame:
+    """Hourly counts that change when posts that arrived after ``cut`` are added to the batch view.
+
+    The posts that had arrived by ``cut`` are archived, counted and published; then the late
+    ones reach the archive and the view is corrected.
+    """
+    posts, root = tables.posts(spark, tables_dir), run_dir(spark, "late-posts")
+    path, name = os.path.join(root, "archive"), f"{BATCH_VIEW_NAME}_{uuid.uuid4().hex[:8]}"
+    archive.append_posts(posts.where(F.col("arrived") < F.lit(cut)), path)
+    cycle.batch_run(spark, path, name, root, dt.datetime(1970, 1, 1), cut)
+    later = posts.where(F.col("arrived") >= F.lit(cut))
+    archive.append_posts(later, path)
+    return cycle.correct_late(spark, path, name, root, later, cut)
+
+
 def hourly_counts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good lines of a count-file delivery; bad lines go to a quarantine table."""
     good, _ = load_delivery(spark, tables.count_lines(spark, tables_dir), run_dir(spark, "count-load"))

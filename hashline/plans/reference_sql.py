@@ -249,3 +249,58 @@ FROM posts"""
 ARCHIVED_POSTS = """SELECT DISTINCT post_id, ts, user_id, tweet,
   strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day
 FROM posts"""
+
+WEEKLY_CYCLE_TIMELINES = _with(
+    *_POST_CTES,
+    _DAILY,
+    _VALID,
+    _BATCH,
+    "arrivals AS (SELECT post_id, min(arrived) AS arrived FROM posts GROUP BY ALL)",
+    """recounted AS (
+  SELECT hashtag, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day, count(*) AS cnt
+  FROM mentions JOIN arrivals USING (post_id) WHERE arrived < TIMESTAMPTZ '2024-03-25 00:00:00+00' GROUP BY ALL)""",
+) + """SELECT hashtag, day, cnt FROM batch WHERE day < '20240304'
+UNION ALL SELECT hashtag, day, cnt FROM recounted WHERE day BETWEEN '20240304' AND '20240324'
+UNION ALL SELECT hashtag, day, cnt FROM daily WHERE day BETWEEN '20240325' AND '20240331'"""
+
+LATE_POST_CORRECTIONS = _with(
+    *_POST_CTES,
+    "arrivals AS (SELECT post_id, min(arrived) AS arrived FROM posts GROUP BY ALL)",
+) + """SELECT hashtag, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS date,
+  count(*) FILTER (WHERE arrived < TIMESTAMPTZ '2024-03-25 00:00:00+00') AS old_count, count(*) AS new_count
+FROM mentions JOIN arrivals USING (post_id)
+WHERE ts < TIMESTAMPTZ '2024-03-25 00:00:00+00'
+GROUP BY ALL HAVING old_count <> new_count"""
+
+_ASKED = """asked AS (SELECT * FROM request_keys JOIN (
+  SELECT request_id, min(received) AT TIME ZONE 'UTC' AS received FROM requests GROUP BY ALL) USING (request_id))"""
+
+TEN_DAYS_BEFORE_REQUESTS = _with(_VALID, _REQUESTS_ONCE, _KEYS, _ASKED) + """SELECT request_id, pos, a.hashtag,
+  CAST(coalesce(sum(v.count), 0) AS BIGINT) AS cnt
+FROM asked a LEFT JOIN valid v ON v.hashtag = a.hashtag
+  AND strptime(v.date, '%Y%m%d%H') >= date_trunc('hour', received) - INTERVAL 240 HOURS
+  AND strptime(v.date, '%Y%m%d%H') < date_trunc('hour', received)
+GROUP BY ALL"""
+
+ANSWERS_BY_VIEW_PAIR = _with(
+    *_POST_CTES,
+    _REQUESTS_ONCE,
+    _KEYS,
+    _ASKED,
+    "pairs AS (SELECT DISTINCT date_trunc('day', received) AS t, date_trunc('week', received) AS m FROM asked)",
+    "arrivals AS (SELECT post_id, min(arrived) AT TIME ZONE 'UTC' AS arrived FROM posts GROUP BY ALL)",
+    """counted AS (
+  SELECT t, hashtag, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day, count(*) AS cnt
+  FROM mentions JOIN arrivals USING (post_id)
+  JOIN pairs ON arrived < CASE WHEN ts AT TIME ZONE 'UTC' < m THEN m ELSE t END GROUP BY ALL)""",
+    """timelines AS (
+  SELECT t, hashtag, '{' || string_agg('"' || day || '":' || cnt, ',' ORDER BY day) || '}' AS result
+  FROM counted GROUP BY ALL)""",
+) + """SELECT request_id, pos, a.hashtag, strftime(received, '%Y%m%d') AS pair, coalesce(result, '{}') AS result
+FROM asked a LEFT JOIN timelines l ON l.hashtag = a.hashtag AND l.t = date_trunc('day', received)"""
+
+WEEKLY_AUTHORS = _with(*_POST_CTES) + """SELECT hashtag,
+  strftime(date_trunc('week', m.ts AT TIME ZONE 'UTC'), '%Y%m%d') AS week, CAST(count(DISTINCT user_id) AS DOUBLE) AS authors
+FROM mentions m JOIN (SELECT DISTINCT post_id, user_id FROM posts) USING (post_id) GROUP BY ALL"""
+
+MENTIONS_BY_HASHTAG = _with(*_POST_CTES) + "SELECT hashtag, count(*) AS cnt FROM mentions GROUP BY ALL"

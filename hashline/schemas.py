@@ -93,6 +93,8 @@ ARCHIVE = StructType(
     ]
 )
 
+ARCHIVE_WITH_ARRIVAL = StructType([*ARCHIVE.fields[:-1], StructField("arrived", TimestampType()), ARCHIVE.fields[-1]])
+
 ANSWERS = StructType(
     [
         StructField("request_id", LongType()),

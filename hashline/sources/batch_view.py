@@ -29,6 +29,8 @@ from hashline import schemas
 log = logging.getLogger(__name__)
 
 BATCH_COLUMNS = ("label", "date", "count", "hashtag")
+# Lets a lookup skip every row group that lacks its hashtag; filters are as small as the data allows.
+BLOOM_FILTER = {"parquet.bloom.filter.enabled#hashtag": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 MISSING_CONDITIONS = ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND")
 
 
@@ -72,6 +74,7 @@ def build_batch_view(
         .write.format("parquet")
         .bucketBy(buckets, "hashtag")
         .sortBy("hashtag", "date")
+        .options(**BLOOM_FILTER)
         .option("path", path)
         .saveAsTable(version)
     )
@@ -87,12 +90,9 @@ def publish_batch_view(spark: SparkSession, name: str, version: str) -> None:
 
 def published_version(spark: SparkSession, name: str) -> str | None:
     """The table a published view currently reads, or None if unpublished."""
-    try:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(
-            F.col("col_name") == "View Text"
-        ).collect()
-    except AnalysisException:
+    if not spark.catalog.tableExists(_quote(name)):
         return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "View Text").collect()
     if not rows:
         return None
     text = rows[0]["data_type"]

@@ -42,3 +42,11 @@ def keyed_subfolders(spark: SparkSession, path: str, key: str) -> dict[int, str]
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def newest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished write among the folders ``attempt=T`` under ``folder``."""
+    for _, name in sorted(keyed_subfolders(spark, folder, "attempt").items(), reverse=True):
+        if committed(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None

@@ -16,18 +16,15 @@ from hashline.functions.timefmt import utc_day
 from hashline.streaming.dedup import once_per_id
 
 
-def archive_rows(posts: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """``post_id, ts, user_id, tweet, day`` of each post once.
+def archive_rows(posts: DataFrame, redelivery_horizon: str | None = None, arrival: bool = False) -> DataFrame:
+    """``post_id, ts, user_id, tweet, day`` of each post once, and ``arrived`` if ``arrival`` is set.
 
     ``redelivery_horizon`` bounds the deduplication state as in
     :mod:`hashline.streaming.dedup`.
     """
     rows = posts.select("post_id", "ts", "user_id", "tweet", "arrived")
-    return (
-        once_per_id(rows, "post_id", "arrived", redelivery_horizon)
-        .drop("arrived")
-        .withColumn("day", utc_day(F.col("ts")))
-    )
+    once = once_per_id(rows, "post_id", "arrived", redelivery_horizon)
+    return (once if arrival else once.drop("arrived")).withColumn("day", utc_day(F.col("ts")))
 
 
 def start_archive(
@@ -36,9 +33,11 @@ def start_archive(
     checkpoint: str,
     available_now: bool = True,
     redelivery_horizon: str | None = None,
+    arrival: bool = False,
 ) -> StreamingQuery:
+    """Append the post stream to the archive; ``arrival`` keeps when each post arrived."""
     writer = (
-        archive_rows(posts, redelivery_horizon)
+        archive_rows(posts, redelivery_horizon, arrival)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("day")
@@ -49,13 +48,33 @@ def start_archive(
     return writer.start(archive_path)
 
 
-def read_archive(spark: SparkSession, archive_path: str, last_day: str | None = None) -> DataFrame:
+def append_posts(posts: DataFrame, archive_path: str) -> None:
+    """Append a batch of posts with their arrival; none of them may be in the archive yet."""
+    posts.select("post_id", "ts", "user_id", "tweet", "arrived").distinct().withColumn(
+        "day", utc_day(F.col("ts"))
+    ).write.mode("append").partitionBy("day").parquet(archive_path)
+
+
+def read_archive(
+    spark: SparkSession,
+    archive_path: str,
+    last_day: str | None = None,
+    first_day: str | None = None,
+    days: list[str] | None = None,
+    arrival: bool = False,
+) -> DataFrame:
     """The archive with ``day`` kept as its 8-character string.
 
-    ``last_day`` (``yyyyMMdd``) keeps days up to it; the condition is on the
-    partition column, so later day folders are never listed or read.
+    ``first_day`` and ``last_day`` (``yyyyMMdd``) bound the days, and ``days`` names them; the
+    conditions are on the partition column, so the files of other days are never read.
+    ``arrival`` adds the column ``arrived`` of an archive that has it.
     """
-    rows = spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
+    schema = schemas.ARCHIVE_WITH_ARRIVAL if arrival else schemas.ARCHIVE
+    rows = spark.read.schema(schema).parquet(archive_path)
     if last_day is not None:
         rows = rows.where(F.col("day") <= F.lit(last_day))
+    if first_day is not None:
+        rows = rows.where(F.col("day") >= F.lit(first_day))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days))
     return rows

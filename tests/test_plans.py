@@ -115,7 +115,7 @@ def test_hour_merge_shuffles_three_times(spark, tables_dir):
 
 def test_a_stored_timeline_is_read_from_its_bucket_alone(spark, scratch):
     rows = spark.createDataFrame([(f"t{i}", "{}") for i in range(50)], "hashtag string, result string")
-    table = jobs.store_timelines(rows, scratch, "timelines_of_test", buckets=8)
+    table = jobs.store_by_hashtag(rows, scratch, "timelines_of_test", buckets=8)
     shown = "spark.sql.sources.bucketing.autoBucketedScan.enabled"  # else the plan leaves the count out
     spark.conf.set(shown, "false")
     try:

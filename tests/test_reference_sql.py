@@ -41,6 +41,9 @@ CASES = [
     (jobs.batch_view_publish, ref.LOADED_BATCH_VIEW),
     (jobs.batch_view_load, ref.LOADED_BATCH_VIEW),
     (jobs.batch_view_rebuild, ref.REBUILT_BATCH_VIEW),
+    (jobs.late_posts_recount, ref.LATE_POST_CORRECTIONS),
+    (jobs.range_totals, ref.TEN_DAYS_BEFORE_REQUESTS),
+    (jobs.answers_by_pair, ref.ANSWERS_BY_VIEW_PAIR),
 ]
 
 
