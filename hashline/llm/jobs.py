@@ -26,9 +26,9 @@ from hashline.llm import (
 )
 from hashline.sources.tables import read_table, table_path
 
-#: The mix's tree. Sources are numbered, and each run of five belongs to one domain.
+#: The mix's tree. Sources are numbered, and each run of five belongs to one domain; one without a number is its own.
 MIX_TREE = {
-    "domain": "concat('domain', int(regexp_extract(source, '([0-9]+)$', 1)) div 5)",
+    "domain": "coalesce('domain' || (try_cast(regexp_extract(source, '([0-9]+)$', 1) as long) div 5), 'domain of ' || source)",
     "language": "lang",
     "source": "source",
 }

@@ -3,9 +3,7 @@
 Every letter has a random vector of ones and minus ones. The vector of a letter triple is
 the product of its three letters' vectors, the second rotated by one place and the third by
 two. A language's profile is the sum of the vectors of all triples in its documents, and so
-is a text's; the text has the language whose profile is closest by cosine. As both are sums
-over triples, a text's product with a profile is a sum of products known beforehand, one for
-each triple, and its length is that of a sum of nearly orthogonal vectors.
+is a text's; the text has the language whose profile is closest by cosine.
 """
 
 from __future__ import annotations
@@ -26,13 +24,15 @@ DIMENSIONS = 1024
 #: Code 0 is all that is no letter, 1 to 26 are a to z, and other letters share the rest.
 CODES = 64
 UNKNOWN = "und"
+#: Texts bundled at a time, and triples whose vectors are made at a time.
+ROWS, VECTORS = 256, 4096
 
 
 @functools.cache
 def letter_codes() -> np.ndarray:
     """Code of every character, the same for upper and lower case."""
     codes = np.zeros(0x110000, np.uint8)
-    for i in range(0x30000):
+    for i in range(len(codes)):
         c = chr(i)
         if c.isalpha():
             lower = ord(c.lower()[0])
@@ -49,8 +49,7 @@ def vectors(triples: np.ndarray) -> np.ndarray:
 
 def triple_counts(part: w.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, triple and count of each row's distinct triples that have a letter in the middle."""
-    text = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), "<u4")
-    chars = np.append(0, np.cumsum((part.data & 0xC0) != 0x80))[part.bounds]
+    text, chars = w.characters(part)
     codes = np.zeros(len(text) + 2, np.int64)
     codes[1:-1] = letter_codes()[text]
     middle = np.flatnonzero(codes[1:-1]) + 1
@@ -68,10 +67,10 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = names.indices.to_numpy()
         for part in w.slices(batch.column(0)):
             row, triple, count = triple_counts(part)
-            sums = np.bincount(own[part.first + row].astype(np.int64) * CODES**3 + triple, count)
-            at = np.flatnonzero(sums)
+            at, place = np.unique(own[part.first + row].astype(np.int64) * CODES**3 + triple, return_inverse=True)
+            sums = np.bincount(place, count, len(at)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [names.dictionary.take(pa.array(at // CODES**3)), pa.array(at % CODES**3), pa.array(sums[at].astype(np.int64))],
+                [names.dictionary.take(pa.array(at // CODES**3)), pa.array(at % CODES**3), pa.array(sums)],
                 ["lang", "triple", "n"],
             )
 
@@ -94,22 +93,37 @@ def profiles(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     return [r.lang for r in rows], np.array([r.profile for r in rows]).reshape(-1, DIMENSIONS)
 
 
-def _predicted(batches: Iterator[pa.RecordBatch], names: list[str], products: np.ndarray) -> Iterator[pa.RecordBatch]:
+def bundles(row: np.ndarray, triple: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
+    """The vector of each of ``rows`` texts: the sum of its triples' vectors."""
+    out = np.zeros((rows, DIMENSIONS), np.float32)
+    distinct, place = np.unique(triple, return_inverse=True)
+    for at in range(0, len(distinct), VECTORS):
+        own = (place >= at) & (place < at + VECTORS)
+        counts = np.zeros((rows, len(distinct[at : at + VECTORS])), np.float32)
+        counts[row[own], place[own] - at] = count[own]
+        out += counts @ vectors(distinct[at : at + VECTORS])
+    return out
+
+
+def _predicted(batches: Iterator[pa.RecordBatch], names: list[str], found: np.ndarray) -> Iterator[pa.RecordBatch]:
     names = np.array([*names, UNKNOWN], object)
     for batch in batches:
         for part in w.slices(batch.column(1)):
             row, triple, count = triple_counts(part)
-            bounds = np.searchsorted(row, np.arange(part.rows + 1))
-            length = np.sqrt(DIMENSIONS * w.row_sums(count**2, bounds))
-            cosine = np.full((part.rows, len(names)), -1.0)
-            for k in range(len(names) - 1):
-                cosine[:, k] = w.row_sums(count * products[triple, k], bounds) / np.maximum(length, 1)
-            best = np.where(length > 0, cosine.argmax(1), len(names) - 1)
-            score = np.clip(cosine[np.arange(part.rows), best], 0, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, part.rows), pa.array(names[best], pa.string()), pa.array(score)],
-                ["id", "lang_pred", "score"],
-            )
+            for first in range(0, part.rows, ROWS):
+                n = min(ROWS, part.rows - first)
+                a, b = np.searchsorted(row, [first, first + n])
+                own = bundles(row[a:b] - first, triple[a:b], count[a:b], n)
+                length = np.linalg.norm(own, axis=1)
+                cosine = np.full((n, len(names)), -1.0)
+                cosine[:, :-1] = own @ found.T.astype(np.float32) / np.maximum(length, 1)[:, None]
+                has_letters = np.bincount(row[a:b] - first, minlength=n) > 0
+                best = np.where(has_letters, cosine.argmax(1), len(names) - 1)
+                score = np.clip(cosine[np.arange(n), best], 0, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(part.first + first, n), pa.array(names[best], pa.string()), pa.array(score)],
+                    ["id", "lang_pred", "score"],
+                )
 
 
 def languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -117,13 +131,13 @@ def languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     Profiles come from all documents with a language whose id is not held out. ``score`` is
     the cosine with the language's profile, 0 at least. A text without letters, or null, is
-    ``und`` with score 0, and so is every text when no document has a language.
+    ``und`` with score 0, and so is every text when no document has a language. Of languages that
+    are equally close, the first by name is taken. Repeated rows each have a result, and each counts
+    for its language's profile.
     """
     known = docs.where(F.col(lang_col).isNotNull() & ~labelled.held_out(id_col))
     names, found = profiles(known.select(text_col, F.col(lang_col).cast("string").alias("lang")))
-    triples = np.arange(CODES**3)
-    products = np.concatenate([(vectors(triples[a : a + 8192]) @ found.T).astype(np.float32) for a in range(0, CODES**3, 8192)])
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
     return texts.mapInArrow(
-        functools.partial(_predicted, names=names, products=products), "id long, lang_pred string, score double"
+        functools.partial(_predicted, names=names, found=found), "id long, lang_pred string, score double"
     ).select(F.col("id").alias(id_col), labelled.held_out("id").alias("held_out"), "lang_pred", "score")

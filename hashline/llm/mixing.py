@@ -9,6 +9,7 @@ its documents and the start of one more, in an order drawn from the seed and the
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,35 +25,36 @@ ORDERED = 50_000
 
 def shares(amount: float, weights: dict, room: dict) -> dict:
     """Divide ``amount`` by weight with no more than ``room`` for each; the rest is left over."""
-    given, open_ = {k: 0.0 for k in room}, {k for k in room if weights[k] > 0 and room[k] > 0}
-    while open_ and amount > 1e-6:
-        total = sum(weights[k] for k in open_)
-        full = {k for k in open_ if room[k] <= amount * weights[k] / total}
-        for k in full or open_:
-            given[k] = room[k] if full else amount * weights[k] / total
-        if not full:
-            break
-        amount -= sum(room[k] for k in full)
-        open_ -= full
+    given = dict.fromkeys(room, 0.0)
+    # Those that are full first come first, so what they can't use is there for all after them.
+    open_ = sorted((k for k in room if weights[k] > 0 and room[k] > 0), key=lambda k: room[k] / weights[k])
+    after = list(itertools.accumulate((weights[k] for k in reversed(open_)), initial=0.0))[:0:-1]
+    for k, total in zip(open_, after):
+        given[k] = min(room[k], amount * weights[k] / total)
+        amount -= given[k]
     return given
 
 
-def leaf_budgets(leaves: dict[tuple, float], weights: dict[tuple, float], amount: float, at: tuple = ()) -> dict[tuple, float]:
-    """Tokens for each leaf below ``at``.
+def leaf_budgets(leaves: dict[tuple, float], weights: dict[tuple, float], amount: float) -> dict[tuple, float]:
+    """Tokens for each leaf, by its path.
 
-    ``leaves`` gives each leaf's path and the most tokens it can supply, ``weights`` the weight
-    of any node by its path; a node that it lacks has weight 1.
+    ``leaves`` gives the most tokens that each leaf can supply, ``weights`` the weight of any node by
+    its path; a node that it lacks has weight 1. Leaves with a weight of 0 at any level get nothing
+    and give their parents no room.
     """
-    below: dict[tuple, float] = {}
-    for path, most in leaves.items():
-        if path[: len(at)] == at:
-            below[path[: len(at) + 1]] = below.get(path[: len(at) + 1], 0.0) + most
-    if at in leaves:
-        return {at: min(amount, leaves[at])}
-    out = {}
-    for child, own in shares(amount, {k: weights.get(k, 1.0) for k in below}, below).items():
-        out |= leaf_budgets({p: m for p, m in leaves.items() if p[: len(child)] == child}, weights, own, child)
-    return out
+    below: dict[tuple, set] = {}
+    room = dict(leaves)
+    for path in leaves:
+        for n in range(len(path), 0, -1):
+            below.setdefault(path[: n - 1], set()).add(path[:n])
+    weight = lambda path: weights.get(path, 1.0)
+    for node in sorted(below, key=len, reverse=True):
+        room[node] = sum(room[k] for k in below[node] if weight(k) > 0)
+    given = {(): min(amount, room.get((), 0.0))}
+    for node in sorted(below, key=len):
+        children = sorted(below[node])
+        given |= shares(given[node], {k: weight(k) for k in children}, {k: room[k] for k in children})
+    return {path: given[path] for path in leaves}
 
 
 def _counted(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,8 @@
 3. Within each cluster links are confirmed on the full sets, exactly.
 
 Steps 2 and 3 work on blocks of bounded size and give spanning links only, so a large
-group of copies makes neither a large task nor a row for each of its pairs.
+group of copies makes neither a large task nor a row for each of its pairs, and the work on
+it grows with its size alone (see :mod:`hashline.llm.groups`).
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashline.llm import groups
 from hashline.llm import words as w
 from hashline.llm.components import components
-from hashline.llm.groups import cells, in_cells, spanning_links
 from hashline.llm.scratch import stored
 
 #: Two sets of similarity 0.8 share a band with a chance of 1 - (1 - 0.8**4)**32 = 1 - 5e-8.
@@ -33,8 +34,8 @@ REGISTERS, BAND = 128, 4
 LOG_BASE, RATE, LARGEST = 1.001, 20.0, 65_535
 #: Pairs go on to the full sets unless their likeliest similarity is this far below the threshold.
 MARGIN = 0.15
-#: Rows and shingles of a block.
-BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 19
+#: Shingles of a block.
+BLOCK_SHINGLES = 1 << 19
 
 _rng = np.random.default_rng(128)
 _SCALE = (_rng.integers(0, 2**31, (REGISTERS, 1), dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -116,53 +117,45 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield flush()
 
 
-def _links(table: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
-    ids = table["id"].to_numpy()
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])], ["a", "b"])
+def _near_sketches(table: pa.Table, similarity: float) -> groups.Near:
+    n = table["n"].to_numpy()
+    sketch = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
 
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        there = sketch[others]
+        above, below = (sketch[i] > there).sum(1), (sketch[i] < there).sum(1)
+        return may_reach(similarity, above, below, n[i], n[others])
 
-def _likely(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for table in cells(batches):
-        n = table["n"].to_numpy()
-        sketch = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-
-        def near(i: int, others: np.ndarray) -> np.ndarray:
-            there = sketch[others]
-            above, below = (sketch[i] > there).sum(1), (sketch[i] < there).sum(1)
-            return may_reach(similarity, above, below, n[i], n[others])
-
-        yield _links(table, spanning_links(len(n), near))
+    return near
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
         sets: list[bytes] = []
-        for own in shingle_sets(batch.column(3), size):
+        for own in shingle_sets(batch.column(4), size):
             sets.append(own.tobytes())
             if len(sets) == 512 or at + len(sets) == len(batch):
-                keys = [batch.column(k).slice(at, len(sets)) for k in range(3)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(sets, pa.binary())], ["group", "id", "blocks", "shingles"])
+                keys = [batch.column(k).slice(at, len(sets)) for k in range(4)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(sets, pa.binary())], ["group", "id", "first", "blocks", "shingles"])
                 at, sets = at + len(sets), []
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for table in cells(batches):
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        n = np.array([len(s) for s in sets])
-        starts = np.cumsum(n) - n
-        distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-        has = np.zeros(len(distinct), np.int32)
+def _near_sets(table: pa.Table, percent: int) -> groups.Near:
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    n = np.array([len(s) for s in sets])
+    starts = np.cumsum(n) - n
+    distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    has = np.zeros(len(distinct), np.int32)
 
-        def near(i: int, others: np.ndarray) -> np.ndarray:
-            own = shingle[starts[i] : starts[i] + n[i]]
-            has[own] = 1
-            common = np.add.reduceat(has[shingle], starts)[others]
-            has[own] = 0
-            return 100 * common >= percent * (n[i] + n[others] - common)
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        own = shingle[starts[i] : starts[i] + n[i]]
+        has[own] = 1
+        common = np.add.reduceat(has[shingle], starts)[others]
+        has[own] = 0
+        return 100 * common >= percent * (n[i] + n[others] - common)
 
-        yield _links(table, spanning_links(len(n), near))
+    return near
 
 
 def near_copies(
@@ -173,7 +166,9 @@ def near_copies(
     Two documents are linked when their sets of ``shingle``-word runs have at least
     ``percent`` hundredths of their union in common. ``component_id`` is the smallest id
     that links lead to, and the row that has it is kept. A null, empty or wordless text has
-    no shingles and is linked with nothing; a row without an id is linked with equal sets alone. Other columns are not read.
+    no shingles and is linked with nothing; a row without an id is
+    linked with equal sets alone. Rows that repeat an id count as one document with the texts of all of
+    them, so they join the groups of each. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(
@@ -202,22 +197,24 @@ def near_copies(
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))),
     )
     bands = sketched.select("id", F.explode(keys).alias("group"))
+    rows, first = F.count("*").alias("rows"), F.min("id").alias("first")
     shared = stored(
-        bands.groupBy("group").count().where("count > 1").select("group", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")),
+        bands.groupBy("group").agg(rows, first).where("rows > 1")
+        .select("group", "first", F.ceil(F.col("rows") / groups.BLOCK_ROWS).alias("blocks")),
         "shared-bands",
     )
-    met = in_cells(bands.join(shared, "group").join(sketched, "id"), F.col("blocks"))
-    likely = met.mapInArrow(functools.partial(_likely, similarity=percent / 100 - MARGIN), "a long, b long")
+    met = bands.join(shared, "group").join(sketched, "id")
+    likely = groups.links(met, functools.partial(_near_sketches, similarity=percent / 100 - MARGIN))
 
     clusters = stored(components(likely).select(F.col("node").alias("id"), F.col("component").alias("group")), "clusters")
     sizes = clusters.join(sketched, "id").groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+        first, F.ceil(F.greatest(F.count("*") / groups.BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
     )
     clustered = stored(clusters.join(stored(sizes, "cluster-sizes"), "group"), "clusters")
-    sets = texts.join(clustered, "id").select("group", "id", "blocks", "text").mapInArrow(
-        functools.partial(_sets, size=shingle), "group long, id long, blocks long, shingles binary"
+    sets = texts.join(clustered, "id").select("group", "id", "first", "blocks", "text").mapInArrow(
+        functools.partial(_sets, size=shingle), "group long, id long, first long, blocks long, shingles binary"
     )
-    links = in_cells(sets, F.col("blocks")).mapInArrow(functools.partial(_confirmed, percent=percent), "a long, b long")
+    links = groups.links(sets, functools.partial(_near_sets, percent=percent))
 
     found = stored(components(links), "near-copies")
     component = F.coalesce("component", "class_id")

@@ -1,7 +1,7 @@
 """Rules that reject documents of low quality.
 
 Plain counts reject texts that are too short or repeat themselves. A logistic regression on
-hashed n-grams judges the rest: single words, pairs of words and runs of four bytes, each
+hashed n-grams judges the rest: single words, pairs of words and runs of four characters, each
 kind as shares of all of its n-grams. It is trained on labelled documents, its scores are
 calibrated to chances on documents that it has not learnt from, and a fixed threshold on
 the chance decides.
@@ -23,9 +23,13 @@ from hashline.llm import words as w
 
 #: At most this many labelled documents train the regression.
 TRAINING_ROWS = 3_000
+#: Their texts have at most this many bytes together, as all of their n-grams come to the driver.
+TRAINING_BYTES = 16 << 20
 #: Buckets for each of the three kinds of n-grams.
 BUCKETS = 1 << 16
 STEPS, DECAY = 80, 1e-6
+#: Odd numbers that a run's four characters are multiplied by before they are added up.
+CHARACTER_FACTORS = (1, 65_599, 8_191_337, 1_000_000_007)
 #: A document stays when the chance that it is good is at least this.
 THRESHOLD = 0.3
 FEWEST_WORDS, MOST_REPEATED = 20, 30
@@ -54,17 +58,19 @@ def ngrams(part: w.Slice, found: w.Words, hashes: np.ndarray) -> list[tuple[np.n
     pairs = w.windows(hashes, 2)
     inside = np.zeros(len(pairs), bool)
     inside[w.run_starts(found, 2)] = True
-    data = part.data.astype(np.uint32)
-    runs = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
+    text, ends = w.characters(part)
+    runs = np.zeros(max(len(text) - 3, 0), np.uint32)
+    for k, factor in enumerate(CHARACTER_FACTORS):
+        runs += text[k : k + len(runs)] * np.uint32(factor)
     whole = np.ones(len(runs), bool)
     for back in (1, 2, 3):
-        ends = part.bounds[1:-1] - back
-        whole[ends[(ends >= 0) & (ends < len(runs))]] = False
+        last = ends[1:-1] - back
+        whole[last[(last >= 0) & (last < len(runs))]] = False
     runs = (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
     return [
         (hashes >> bits, np.ones(len(hashes), bool), found.bounds),
         (pairs >> bits, inside, np.minimum(found.bounds, len(pairs))),
-        (runs, whole, np.minimum(part.bounds, len(runs))),
+        (runs, whole, np.minimum(ends, len(runs))),
     ]
 
 
@@ -135,7 +141,7 @@ def train(texts: DataFrame) -> Regression:
 
 
 def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, training_rows: int) -> Regression:
-    return train(labelled.sample(docs, labels, "quality", training_rows, id_col, text_col))
+    return train(labelled.sample(docs, labels, "quality", training_rows, id_col, text_col, TRAINING_BYTES))
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -1,6 +1,7 @@
 """Remove passages that an earlier document already has.
 
-Every window of ``size`` consecutive words gets a Rabin-Karp hash. Spark finds the first
+Every window of ``size`` consecutive words gets two Rabin-Karp hashes, and windows are equal
+only if both are, which is 128 bits together. Spark finds the first
 document of each repeated window, and the repeated windows of a document merge into
 maximal intervals of words to remove.
 
@@ -30,7 +31,7 @@ ANCHOR = 12
 
 
 def _windows(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, first word in the row, anchor and hash of each window, slice by slice."""
+    """Row, first word in the row, anchor and two independent hashes of each window, slice by slice."""
     run = min(ANCHOR, size)
     for part in w.slices(column):
         found = w.split(part)
@@ -44,7 +45,8 @@ def _windows(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         if width < span:
             least = np.minimum(least[: width - span], least[span - width :])
         row = np.searchsorted(found.bounds, at, "right") - 1
-        yield row + part.first, at - found.bounds[row], least[at].view(np.int64), w.windows(hashes, size)[at].view(np.int64)
+        both = (w.windows(h, size)[at].view(np.int64) for h in (hashes, w.mix(~hashes)))
+        yield row + part.first, at - found.bounds[row], least[at].view(np.int64), *both
 
 
 def _digest(words: list[bytes]) -> bytes:
@@ -65,7 +67,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             [ids, none(pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
             ["id", "anchor", "n_words", "sha"],
         )
-        for row, _, anchor, _ in _windows(batch.column(1), size):
+        for row, _, anchor, *_ in _windows(batch.column(1), size):
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))
             n = int(new.sum())
             yield pa.RecordBatch.from_arrays(
@@ -74,19 +76,19 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             )
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The windows of each document that lie under one of its shared anchors."""
     for batch in batches:
         ids = batch.column(0)
         shared = batch.column(2)
         owner = np.repeat(np.arange(len(ids)), np.diff(shared.offsets.to_numpy()))
         wanted = np.sort(w.mix(shared.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64))
-        for row, start, anchor, hashes in _windows(batch.column(1), size):
+        for row, start, anchor, hashes, others in _windows(batch.column(1), size):
             key = w.mix(anchor.view(np.uint64)) + row.astype(np.uint64)
             keep = wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep]), ids.take(pa.array(row[keep])), pa.array(start[keep].astype(np.int32))],
-                ["hash", "id", "start"],
+                [pa.array(hashes[keep] >> (64 - bits)), pa.array(others[keep]), ids.take(pa.array(row[keep])), pa.array(start[keep].astype(np.int32))],
+                ["hash", "other", "id", "start"],
             )
 
 
@@ -108,7 +110,7 @@ def _trimmed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def without_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 50, with_text: bool = False
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 50, with_text: bool = False, bits: int = 64
 ) -> DataFrame:
     """``id_col, n_words, n_removed, kept_sha256``, one row for each row of ``docs``.
 
@@ -117,7 +119,7 @@ def without_repeats(
     that stay, joined by single spaces; ``with_text`` adds them as ``kept_text``, which is
     null for a document that loses nothing. A null text has no words. Rows may repeat an id
     only with the same text, and then each gets the same result. A row without an id loses
-    nothing. Other columns are not read.
+    nothing. Other columns are not read. ``bits`` shortens the first hash, which changes no result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = stored(
@@ -132,14 +134,14 @@ def without_repeats(
     candidates = stored(texts.join(of_doc, "id"), "candidates")
 
     windows = candidates.select("id", "text", "anchors").mapInArrow(
-        functools.partial(_hashed, size=size), "hash long, id long, start int"
+        functools.partial(_hashed, size=size, bits=bits), "hash long, other long, id long, start int"
     )
     firsts = stored(
-        windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"),
+        windows.groupBy("hash", "other").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"),
         "repeated-windows",
     )
     repeats = stored(
-        windows.join(firsts, "hash").where("first < id").groupBy("id").agg(F.collect_set("start").alias("starts")), "repeats"
+        windows.join(firsts, ["hash", "other"]).where("first < id").groupBy("id").agg(F.collect_set("start").alias("starts")), "repeats"
     )
     trimmed = candidates.select("id", "text").join(repeats, "id").mapInArrow(
         functools.partial(_trimmed, size=size), "id long, n_removed long, kept_text string"

@@ -2,7 +2,8 @@
 
 The files are Parquet with one row for each shard, a run of documents in ascending id
 order. A shard's ids are compressed by a grammar (Re-Pair): the most frequent pairs of
-neighbouring symbols are replaced by new symbols, again and again. The shard stores the
+neighbouring symbols are replaced by new symbols, until no pair is frequent or there are no
+more symbols. The shard stores the
 rules (``left`` and ``right`` of each new symbol), how many ids each new symbol expands to,
 and the symbols that are left. The expansion lengths tell which symbols hold a given range
 of ids, so a reader expands only those. No pair runs over the end of a document.
@@ -26,8 +27,8 @@ from hashline.llm.tokens import encoder, ragged
 SHARD_IDS = 1 << 20
 #: New symbols start here, above every id of the tokenizer; all symbols fit in 16 bits.
 FIRST_RULE, MOST_RULES = 50_432, 15_000
-#: Rounds of replacement, and how often a pair must occur to be replaced.
-ROUNDS, LEAST = 4, 12
+#: How often a pair must occur to be replaced, and the fewest rules that a round may add.
+LEAST, FEWEST_RULES = 12, 2000
 
 SHARDS = (
     "first_doc long, part int, n_ids long, left binary, right binary, expands binary, symbols binary, "
@@ -54,9 +55,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Symbols and the left and right side of each rule; ``ends`` marks each document's last id."""
     symbols, left, right = ids.astype(np.uint32), [], []
     made = 0
-    for round_ in range(ROUNDS):
+    while made < MOST_RULES:
         pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
-        chosen = _frequent(pairs[~ends[:-1]], (MOST_RULES - made) // (ROUNDS - round_))
+        left_over = MOST_RULES - made
+        chosen = _frequent(pairs[~ends[:-1]], min(left_over, max(left_over // 3, FEWEST_RULES)))
         if not len(chosen):
             break
         # One rule for each slot of a table; a pair whose slot is taken waits for the next round.

@@ -3,7 +3,8 @@
 The split rule of such a tokenizer never joins the end of a word to the white space
 after it, nor a letter to a comma or full stop, so a text can be cut there and its parts
 encoded alone. Parts are looked up by hash in a table of bounded size; only parts that it
-lacks go to the tokenizer. Rows with white space other than ASCII are encoded whole.
+lacks go to the tokenizer. Rows with white space other than ASCII or with the name of a
+special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ def _wide_space(data: np.ndarray) -> np.ndarray:
 class Encoder:
     def __init__(self, path: str, most_words: int = MOST_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.memo = _Memo(1 << (2 * most_words - 1).bit_length())
 
@@ -151,11 +152,22 @@ class Encoder:
         if memo.missed > self.most_words:
             memo.clear()
 
+    def _added(self, data: np.ndarray) -> list[int]:
+        """Positions of the names of special and other added tokens."""
+        text, found = data.tobytes(), []
+        for name in self.added:
+            at = text.find(name)
+            while at >= 0:
+                found.append(at)
+                at = text.find(name, at + 1)
+        return found
+
     def _rows(self, part, starts, runs, ids, at) -> Iterator[np.ndarray]:
         counts = runs[at + 1] - runs[at]
         ids = ids[ragged(runs[at], counts)] if len(at) else np.zeros(0, np.uint32)
         bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, part.bounds)]
-        odd = set((np.searchsorted(part.bounds, _wide_space(part.data), "right") - 1).tolist()) if len(part.data) else ()
+        whole = np.append(_wide_space(part.data), self._added(part.data)) if len(part.data) else []
+        odd = set((np.searchsorted(part.bounds, whole, "right") - 1).tolist())
         for i in range(part.rows):
             if i in odd:
                 text = part.data[part.bounds[i] : part.bounds[i + 1]].tobytes().decode()

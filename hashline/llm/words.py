@@ -77,6 +77,12 @@ def split(part: Slice) -> Words:
     return Words(starts, ends, np.searchsorted(starts, part.bounds))
 
 
+def characters(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a slice, and the ``rows + 1`` offsets of its rows in them."""
+    text = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), "<u4")
+    return text, np.append(0, np.cumsum((part.data & 0xC0) != 0x80))[part.bounds]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -2,12 +2,14 @@
 
 import os
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from hashline.llm import boosted_quality, language_id, quality_rules, text_stats
+from hashline.llm import boosted_quality, labelled, language_id, quality_rules, text_stats
 from hashline.llm import words as w
 from hashline.sources.tables import read_table, table_path
 
@@ -81,3 +83,31 @@ def test_odd_rows_and_missing_labels(spark):
     assert found[0] == found[1] == found[2] == "und" and found[6] != "und"
     for frame in (boosted_quality.quality_scores(docs.where("false"), none), language_id.languages(docs.where("false"))):
         assert frame.count() == 0
+
+
+def test_every_letter_counts_and_the_score_is_the_cosine(spark):
+    rows = [(i, chr(0x30000 + i % 5) * 3 + " ", "rare") for i in range(40)] + [(100 + i, "abc abd", f"l{i}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in language_id.languages(docs).collect()}
+    assert {got[i].lang_pred for i in range(40)} == {"rare"}
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in got.items())
+    part = next(w.slices(pa.array(["the cat sat", "the"])))
+    row, triple, count = language_id.triple_counts(part)
+    one, other = language_id.bundles(row, triple, count, 2)
+    want = sum(n * language_id.vectors(np.array([t]))[0] for r, t, n in zip(row, triple, count) if r == 0)
+    assert np.allclose(one, want) and np.any(other)
+
+
+def test_base_rules_and_verdicts(spark, tables):
+    docs, labels = tables
+    for r in quality_rules.judged(docs, labels).join(docs, "doc_id").collect():
+        n, *_, repeated = plain_counts(r.text)
+        assert r.base_failed == (n < 20 or 100 * repeated > 30 * n)
+        assert r.kept == (not r.base_failed and r.good >= 0.3)
+
+
+def test_training_texts_are_bounded_together(spark):
+    docs = spark.createDataFrame([(i, "x" * 100) for i in range(1, 60)] + [(60, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    rows = labelled.sample(docs, labels, "quality", 30, "doc_id", "text", 1050).collect()
+    assert 10 <= len(rows) <= 11 and sum(len(r.text or "") for r in rows) == 1000

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 
+from hashline.llm import groups
+from hashline.llm.components import components
 from hashline.llm.near_dedup import may_reach, near_copies, registers
 
 
@@ -59,7 +61,7 @@ def test_components_equal_those_of_all_pairs(spark):
 
 
 def test_blocks_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr("hashline.llm.near_dedup.BLOCK_ROWS", 7)
+    monkeypatch.setattr("hashline.llm.groups.BLOCK_ROWS", 7)
     check(spark, texts(12), 5)
 
 
@@ -75,3 +77,31 @@ def test_likelihood_tells_similar_sets_apart():
     for common, expected in ((950, True), (500, False)):
         one, other = registers([pool[:1000], pool[1000 - common : 2000 - common]])
         assert may_reach(0.65, (one > other).sum(), (one < other).sum(), 1000, 1000) == expected
+
+
+def test_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
+    """Rows that reach the comparing tasks, for a group of near copies and one twice as large."""
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 16)
+    dealt = []
+    in_cells = groups._in_cells
+    monkeypatch.setattr(groups, "_in_cells", lambda *a: dealt.append(in_cells(*a)) or dealt[-1])
+    numbers = np.arange(1000)
+    near = lambda table: lambda i, others: np.ones(len(others), bool)
+    for n in (400, 800):
+        rows = spark.range(n).selectExpr("7L as group", "id", "0L as first", f"{n // 16}L as blocks")
+        links = groups.links(rows, near).collect()
+        assert {i for r in links for i in r} == set(numbers[:n].tolist())
+    assert [d.count() for d in dealt] == [400 + 24, 800 + 49]
+
+
+def test_rows_apart_from_the_first_meet_the_whole_group(spark, monkeypatch):
+    """Ids are linked when their last digits are equal; the blocks alone would miss many links."""
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 5)
+
+    def near(table):
+        digit = table["id"].to_numpy() % 10
+        return lambda i, others: digit[others] == digit[i]
+
+    rows = spark.range(200).selectExpr("id % 2 as group", "id", "id % 2 as first", "20L as blocks")
+    found = {r.node: r.component for r in components(groups.links(rows, near)).collect()}
+    assert found == {i: i % 10 for i in range(200)}

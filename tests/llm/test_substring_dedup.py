@@ -42,7 +42,8 @@ def test_removes_what_a_full_search_finds(spark, size):
     rng.shuffle(rows)
     rows = list(enumerate(rows))
     docs = spark.createDataFrame([(i, t, 5, b"") for i, t in rows], "doc_id long, text string, start int, sha binary")
-    got = {r[0]: tuple(r)[1:] for r in without_repeats(docs.repartition(3), size=size, with_text=True).collect()}
+    bits = 64 if size > 13 else 3  # with three bits most windows share their first hash
+    got = {r[0]: tuple(r)[1:] for r in without_repeats(docs.repartition(3), size=size, with_text=True, bits=bits).collect()}
     for i, want in brute_force(rows, size).items():
         assert got[i][:3] == want[:3]
         assert got[i][3] == (want[3] if want[1] else None)

@@ -12,7 +12,7 @@ from hashline.llm import packing, token_files
 from hashline.llm.tokens import Encoder
 
 # Invented texts with every kind of white space, punctuation and special-token strings.
-TEXTS = ["", None, " ", "  a", "a  b \n", "\n\nx", "a  b", "it's, they're. x", "....", "a., b", "<|endoftext|> hi",
+TEXTS = ["", None, " ", "  a", "a  b \n", "\n\nx", "a  b", "it's, they're. x", "....", "a., b", "<|endoftext|> hi", "a<|endoftext|>b <|endoftext|", "x <|endoftext|>",
          "é, è. ñ", "日本語 テキスト。 a　b", "x\r\n\ty  ", "A1,2. 3.", "a\x1c b \x85 c", "’q’ – d", ",", "don't.", " 's",
          "the same words the same words " * 400]
 
@@ -27,7 +27,6 @@ def path():
 @pytest.fixture(scope="module")
 def ids(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
@@ -92,6 +91,18 @@ def test_token_files_round_trip(docs, path, ids):
     assert packing.packed(docs.where("false"), path).count() == 0
 
 
+def test_no_frequent_pair_is_left():
+    draw = np.random.default_rng(9)
+    ids = np.minimum(draw.zipf(1.3, 60_000), 3000).astype(np.uint32)
+    ends = draw.random(len(ids)) < 0.01
+    ends[-1] = True
+    symbols, left, _ = token_files.compress(ids, ends.copy())
+    lengths = np.concatenate([np.ones(token_files.FIRST_RULE, int), token_files.expansions(left.astype(int), _.astype(int))[0]])
+    last = np.isin(np.cumsum(lengths[symbols]), np.flatnonzero(ends) + 1)
+    pairs, counts = np.unique((symbols[:-1].astype(np.int64) << 16 | symbols[1:])[~last[:-1]], return_counts=True)
+    assert counts.max() < token_files.LEAST or len(left) == token_files.MOST_RULES
+
+
 def test_any_range_of_a_shard_can_be_read():
     rng = np.random.default_rng(3)
     ids = np.tile(rng.integers(0, 50, 700), 20).astype(np.uint32)
