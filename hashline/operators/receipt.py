@@ -12,47 +12,66 @@ from pyspark.sql import functions as F
 from hashline.functions.timefmt import hour_index, utc_day
 from hashline.functions.timeline_json import timeline_json
 from hashline.operators.extract import mentions
-from hashline.operators.requests import join_to_keys, request_keys, restrict
+from hashline.operators.requests import ROWS_PER_TASK, join_to_keys, request_keys, restrict
 from hashline.operators.timelines import EMPTY_TIMELINE
 
 KEY = ["request_id", "pos"]
 
 
-def live_at_receipt(keys: DataFrame, posts: DataFrame) -> DataFrame:
-    """``request_id, pos, day, cnt``: mentions in posts that had arrived by ``received``.
+def arrivals(said: DataFrame) -> DataFrame:
+    """``hashtag, day, at, n``: how many mentions of each day arrived at each moment.
 
-    ``keys`` has ``request_id, pos, hashtag, received``. Copies of a post count once, from
-    the first arrival on.
+    ``said`` has ``post_id, pos, hashtag, ts, arrived``. Copies of a post count once, from the
+    first arrival on.
     """
-    asked = keys.withColumn("hour", hour_index(F.col("received")))
-    said = restrict(mentions(posts, carry=("ts", "arrived")), keys)
     once = said.groupBy("post_id", "pos", "hashtag", "ts").agg(F.min("arrived").alias("at"))
-    steps = once.groupBy("hashtag", utc_day(F.col("ts")).alias("day"), "at").agg(F.count("*").alias("n"))
+    return once.groupBy("hashtag", utc_day(F.col("ts")).alias("day"), "at").agg(F.count("*").alias("n"))
+
+
+def counts_at_receipt(keys: DataFrame, steps: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``request_id, pos, day, cnt``: mentions that had arrived by ``received``.
+
+    ``keys`` has ``request_id, pos, hashtag, received`` and ``steps`` is a table of :func:`arrivals`.
+    A hashtag that more than ``rows_per_task`` keys name within an hour is spread over slots, and
+    its steps of that hour are copied to each of them.
+    """
+    asked = keys.withColumn("hour", hour_index(F.col("received")))
     steps = steps.withColumn("hour", hour_index(F.col("at")))
 
     # Every hour in which a hashtag is asked for gets a row for each of its days.
-    hours = asked.select("hashtag", "hour").distinct()
-    wanted = steps.select("hashtag", "day").distinct().join(hours, "hashtag").withColumn("n", F.lit(0).cast("long"))
+    hours = asked.groupBy("hashtag", "hour").agg(F.ceil(F.count("*") / rows_per_task).alias("slots"))
+    wanted = steps.select("hashtag", "day").distinct().join(hours.drop("slots"), "hashtag").withColumn("n", F.lit(0).cast("long"))
     hourly = steps.select("hashtag", "day", "hour", "n").unionByName(wanted).groupBy("hashtag", "day", "hour").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("hashtag", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = hourly.select("hashtag", "day", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
-    asked = asked.join(before, ["hashtag", "hour"]).withColumnRenamed("received", "at")
-    up_to = Window.partitionBy("hashtag", "day", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    both = asked.unionByName(steps, allowMissingColumns=True)
+    hot = F.broadcast(hours.where("slots > 1"))  # at most keys / rows_per_task rows
+    slots = F.coalesce("slots", F.lit(1))
+    spread = lambda rows: rows.join(hot, ["hashtag", "hour"], "left").withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1))).drop("slots")
+    own = F.pmod(F.xxhash64("request_id", "pos"), slots)
+    asked = asked.join(hot, ["hashtag", "hour"], "left").withColumn("slot", own).drop("slots")
+    asked = asked.join(spread(before), ["hashtag", "hour", "slot"]).withColumnRenamed("received", "at")
+    up_to = Window.partitionBy("hashtag", "day", "hour", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    both = asked.unionByName(spread(steps), allowMissingColumns=True)
     counted = both.withColumn("cnt", F.col("before") + F.coalesce(F.sum("n").over(up_to), F.lit(0)))
     return counted.where("request_id is not null and cnt > 0").select(*KEY, "day", "cnt")
 
 
-def answers_at_receipt(requests: DataFrame, posts: DataFrame, batch_daily: DataFrame) -> DataFrame:
+def received_keys(requests: DataFrame) -> DataFrame:
+    """``request_id, pos, hashtag, received`` of each request, copies once."""
+    received = requests.groupBy("request_id").agg(F.min("received").alias("received"))
+    return request_keys(requests).join(received, "request_id")
+
+
+def answers_from_steps(
+    keys: DataFrame, steps: DataFrame, batch_daily: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """``request_id, pos, hashtag, result``: each key's timeline at the request's ``received``.
 
-    Live counts are those of :func:`live_at_receipt`. The batch side holds the days before
+    Live counts are those of :func:`counts_at_receipt`. The batch side holds the days before
     the day of receipt, and its count replaces the live one.
     """
-    received = requests.groupBy("request_id").agg(F.min("received").alias("received"))
-    keys = request_keys(requests).join(received, "request_id")
-    live = live_at_receipt(keys, posts).withColumn("batch", F.lit(None).cast("long"))
+    live = counts_at_receipt(keys, steps, rows_per_task).withColumn("batch", F.lit(None).cast("long"))
     batch = join_to_keys(keys, restrict(batch_daily, keys)).where(F.col("day") < utc_day(F.col("received")))
     batch = batch.select(*KEY, "day", F.lit(None).cast("long").alias("cnt"), F.col("cnt").alias("batch"))
     days = live.unionByName(batch).groupBy(*KEY, "day").agg(F.coalesce(F.max("batch"), F.max("cnt")).alias("cnt"))
@@ -60,3 +79,12 @@ def answers_at_receipt(requests: DataFrame, posts: DataFrame, batch_daily: DataF
     return keys.join(timelines, KEY, "left").select(
         *KEY, "hashtag", F.coalesce("result", F.lit(EMPTY_TIMELINE)).alias("result")
     )
+
+
+def answers_at_receipt(
+    requests: DataFrame, posts: DataFrame, batch_daily: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``request_id, pos, hashtag, result`` of all requests, from the posts themselves."""
+    keys = received_keys(requests)
+    steps = arrivals(restrict(mentions(posts, carry=("ts", "arrived")), keys))
+    return answers_from_steps(keys, steps, batch_daily, rows_per_task)

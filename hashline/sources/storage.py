@@ -44,9 +44,12 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def newest_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The newest finished write among the folders ``attempt=T`` under ``folder``."""
+def newest_attempt(spark: SparkSession, folder: str, last: str = "") -> str | None:
+    """The newest finished write among the folders ``attempt=T`` under ``folder``.
+
+    An attempt that writes several tables is finished when its ``last`` one is.
+    """
     for _, name in sorted(keyed_subfolders(spark, folder, "attempt").items(), reverse=True):
-        if committed(spark, f"{folder}/{name}"):
+        if committed(spark, f"{folder}/{name}/{last}"):
             return f"{folder}/{name}"
     return None

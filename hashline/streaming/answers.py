@@ -12,6 +12,7 @@ the newest attempt whose write finished, so each request is read once.
 
 import os
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,27 +99,53 @@ def start_answering(
     return writer.start()
 
 
-def finished_attempts(spark: SparkSession, answers_path: str) -> list[str]:
-    """Folder of the newest finished attempt of every answered batch."""
+def finished_attempts(spark: SparkSession, answers_path: str, after: int = -1) -> list[tuple[int, str]]:
+    """Micro-batches later than ``after`` and the folder of each one's newest finished attempt."""
     root = answers_path.rstrip("/")
-    chosen = []
-    for _, batch in sorted(storage.keyed_subfolders(spark, root, "batch_id").items()):
-        attempts = storage.keyed_subfolders(spark, f"{root}/{batch}", "attempt")
-        for _, attempt in sorted(attempts.items(), reverse=True):
-            folder = f"{root}/{batch}/{attempt}"
-            if storage.committed(spark, folder):
-                chosen.append(folder)
-                break
-    return chosen
-
-
-def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
+    batches = sorted(storage.keyed_subfolders(spark, root, "batch_id").items())
+    found = [(n, storage.newest_attempt(spark, f"{root}/{name}")) for n, name in batches if n > after]
+    return [(n, folder) for n, folder in found if folder]
+
+
+def _folded(spark: SparkSession, folded_path: str) -> tuple[int, list[str]]:
+    """The last micro-batch that folded answers cover, and their folders.
+
+    A folder ``after=A.upto=N.<tag>`` holds the answers of micro-batches after ``A`` up to ``N``. Each
+    one starts where another ends, so a fold that was written twice is read once.
+    """
+    root, upto, folders = folded_path.rstrip("/"), -1, []
+    names = [n for n in storage.subfolders(spark, root) if n.startswith("after=")]
+    spans = sorted((int(n.split("=")[1].split(".")[0]), -int(n.split("=")[2].split(".")[0]), n) for n in names)
+    for after, last, name in spans:
+        if after == upto and storage.committed(spark, f"{root}/{name}"):
+            upto, folders = -last, [*folders, f"{root}/{name}"]
+    return upto, folders
+
+
+def fold_answers(spark: SparkSession, answers_path: str, folded_path: str) -> int:
+    """Write the answers since the last fold together; returns the last micro-batch covered.
+
+    An answer never changes, so earlier folds are not read or written again.
+    """
+    after, _ = _folded(spark, folded_path)
+    found = finished_attempts(spark, answers_path, after)
+    if not found:
+        return after
+    upto = found[-1][0]
+    rows = spark.read.schema(schemas.ANSWERS).parquet(*(folder for _, folder in found))
+    rows.write.parquet(f"{folded_path.rstrip('/')}/after={after}.upto={upto}.{uuid.uuid4().hex[:12]}")
+    return upto
+
+
+def read_answers(spark: SparkSession, answers_path: str, folded_path: str | None = None) -> DataFrame:
     """All stored answers: ``request_id, pos, hashtag, result``.
 
-    Only the newest finished attempt of each batch is read; the folders are
-    found by listing (one entry per attempt), never by reading data.
+    Only the newest finished attempt of each micro-batch is read. With ``folded_path`` the answers
+    that :func:`fold_answers` has put together are read from there, and the folders of
+    their micro-batches are not looked into.
     """
-    folders = finished_attempts(spark, answers_path)
+    after, folders = _folded(spark, folded_path) if folded_path else (-1, [])
+    folders += [folder for _, folder in finished_attempts(spark, answers_path, after)]
     if not folders:
         return spark.createDataFrame([], schemas.ANSWERS)
     return spark.read.schema(schemas.ANSWERS).parquet(*folders)
