@@ -211,7 +211,8 @@ def near_copies(
         first, F.ceil(F.greatest(F.count("*") / groups.BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
     )
     clustered = stored(clusters.join(stored(sizes, "cluster-sizes"), "group"), "clusters")
-    sets = texts.join(clustered, "id").select("group", "id", "first", "blocks", "text").mapInArrow(
+    # Clusters grow with the corpus, so texts are brought to them by a shuffle at every size.
+    sets = texts.join(clustered.hint("merge"), "id").select("group", "id", "first", "blocks", "text").mapInArrow(
         functools.partial(_sets, size=shingle), "group long, id long, first long, blocks long, shingles binary"
     )
     links = groups.links(sets, functools.partial(_near_sets, percent=percent))
