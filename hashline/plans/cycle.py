@@ -37,19 +37,13 @@ def batch_run(
     return view_parts.replace_hours(spark, name, build, first_hour=hour_string_of_datetime(first))
 
 
-def correct_late(
-    spark: SparkSession, archive_path: str, name: str, root: str, late: DataFrame, before: dt.datetime,
-    buckets: int | None = None,
+def recount_days(
+    spark: SparkSession, posts: DataFrame, days: list[str], name: str, root: str, buckets: int | None = None
 ) -> DataFrame:
-    """Add late posts to batch view ``name``; returns ``hashtag, date, old_count, new_count`` of what changed.
+    """Count ``days`` of batch view ``name`` again from ``posts``, all archived posts of those days.
 
-    ``late`` has the ``ts`` of posts that reached the archive since the view was counted; the view
-    holds hours before ``before``. Only the days that they belong to are recounted, read and
-    written. Nothing is published if no count differs.
+    Returns ``hashtag, date, old_count, new_count`` of what changed. Nothing is published if no count differs.
     """
-    before = as_utc(before)
-    days = [r.day for r in late.where(F.col("ts") < F.lit(before)).select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
-    posts = archive.read_archive(spark, archive_path, days=days, arrival=True).where(F.col("ts") < F.lit(before))
     build = batch_view.build_batch_view(_view_rows(posts), root, name, buckets)
     old = batch_view.open_batch_view(spark, name, fail_fast=True).where(F.substring("date", 1, 8).isin(days))
     new_count = F.coalesce(F.col("n.count"), F.lit(0)).cast("long")
@@ -63,3 +57,19 @@ def correct_late(
     if not changed.isEmpty():
         view_parts.replace_hours(spark, name, build, days=days)
     return changed
+
+
+def correct_late(
+    spark: SparkSession, archive_path: str, name: str, root: str, late: DataFrame, before: dt.datetime,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add late posts to batch view ``name``; returns ``hashtag, date, old_count, new_count`` of what changed.
+
+    ``late`` has the ``ts`` of posts that reached the archive since the view was counted; the view
+    holds hours before ``before``. Only the days that they belong to are recounted, read and
+    written. Nothing is published if no count differs.
+    """
+    before = as_utc(before)
+    days = [r.day for r in late.where(F.col("ts") < F.lit(before)).select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
+    posts = archive.read_archive(spark, archive_path, days=days, arrival=True).where(F.col("ts") < F.lit(before))
+    return recount_days(spark, posts, days, name, root, buckets)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashline.functions.timefmt import hour_index
-from hashline.operators import authors, counts, extract, merge, ranges, receipt, requests as req, timelines
+from hashline.operators import authors, counts, extract, merge, ranges, receipt, related, requests as req, timelines
 from hashline.plans import cycle, pairs, views
 from hashline.plans.workspace import run_dir
 from hashline.sources import batch_view, count_files, tables
@@ -25,6 +25,7 @@ AS_OF = dt.datetime(2024, 3, 27, 8, 30, tzinfo=dt.timezone.utc)
 TRAILING_AS_OF = dt.date(2024, 3, 31)
 TRAILING_DAYS = 10
 TOP_PER_DAY = 10
+RELATED_HASHTAGS = 10
 RETENTION_DAYS = 7
 POINT_TAG = "bigmatch"
 PERIOD_START = dt.datetime(2024, 2, 12, 0, tzinfo=dt.timezone.utc)
@@ -197,6 +198,11 @@ def daily_top_hashtags(spark: SparkSession, tables_dir: str, n: int = TOP_PER_DA
     return timelines.top_per_day(lambda_merge(spark, tables_dir), n)
 
 
+def related_hashtags(spark: SparkSession, tables_dir: str, n: int = RELATED_HASHTAGS) -> DataFrame:
+    """For each hashtag the ``n`` others that the most posts name together with it."""
+    return related.related_hashtags(tables.posts(spark, tables_dir), n)
+
+
 # Requests -------------------------------------------------------------------
 
 def request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

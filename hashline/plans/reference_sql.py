@@ -304,3 +304,15 @@ WEEKLY_AUTHORS = _with(*_POST_CTES) + """SELECT hashtag,
 FROM mentions m JOIN (SELECT DISTINCT post_id, user_id FROM posts) USING (post_id) GROUP BY ALL"""
 
 MENTIONS_BY_HASHTAG = _with(*_POST_CTES) + "SELECT hashtag, count(*) AS cnt FROM mentions GROUP BY ALL"
+
+RELATED_HASHTAGS = _with(*_POST_CTES, "named AS (SELECT DISTINCT post_id, hashtag FROM mentions)") + """SELECT * FROM (
+  SELECT a.hashtag, CAST(row_number() OVER (PARTITION BY a.hashtag ORDER BY count(*) DESC, b.hashtag) AS INTEGER) AS rank,
+    b.hashtag AS related, count(*) AS posts
+  FROM named a JOIN named b ON a.post_id = b.post_id AND a.hashtag <> b.hashtag GROUP BY a.hashtag, b.hashtag)
+WHERE rank <= 10"""
+
+DAILY_COUNTS_WITHOUT_AUTHOR = _with(
+    "posts_once AS (SELECT DISTINCT post_id, ts, tweet FROM posts WHERE user_id IS DISTINCT FROM 902134567788120001)",
+    *_POST_CTES[1:],
+    _DAILY,
+) + "SELECT hashtag, day, cnt FROM daily"

@@ -44,6 +44,7 @@ CASES = [
     (jobs.late_posts_recount, ref.LATE_POST_CORRECTIONS),
     (jobs.range_totals, ref.TEN_DAYS_BEFORE_REQUESTS),
     (jobs.answers_by_pair, ref.ANSWERS_BY_VIEW_PAIR),
+    (jobs.related_hashtags, ref.RELATED_HASHTAGS),
 ]
 
 
