@@ -18,7 +18,7 @@ from hashline.functions.timefmt import hour_index
 from hashline.operators import authors, counts, extract, merge, ranges, receipt, related, requests as req, timelines
 from hashline.plans import cycle, pairs, views
 from hashline.plans.workspace import run_dir
-from hashline.sources import batch_view, count_files, tables
+from hashline.sources import batch_view, by_hashtag, count_files, tables
 from hashline.streaming import archive, speed_view
 
 AS_OF = dt.datetime(2024, 3, 27, 8, 30, tzinfo=dt.timezone.utc)
@@ -179,17 +179,8 @@ def store_by_hashtag(rows: DataFrame, root: str, name: str, *order: str, buckets
 
     A lookup of one hashtag reads that hashtag's bucket alone.
     """
-    buckets = buckets or batch_view.bucket_count(rows.sparkSession)
     version = batch_view.new_version_name(name)
-    (
-        rows.repartition(buckets, "hashtag")
-        .write.format("parquet")
-        .bucketBy(buckets, "hashtag")
-        .sortBy("hashtag", *order)
-        .options(**batch_view.BLOOM_FILTER)
-        .option("path", os.path.join(root, version))
-        .saveAsTable(version)
-    )
+    by_hashtag.write(rows, os.path.join(root, version), version, *order, buckets=buckets)
     return version
 
 

@@ -6,10 +6,12 @@ and gets a temporary folder; on a cluster that is an error.
 Each run takes a fresh subfolder, so nothing a run reads is removed by it.
 """
 
+import contextlib
 import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "hashline", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+@contextlib.contextmanager
+def passing_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for tables that nothing reads after the ``with`` block, which deletes it."""
+    path = run_dir(spark, job)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        yield path
+    finally:
+        files.delete(folder, True)

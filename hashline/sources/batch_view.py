@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashline import schemas
+from hashline.sources import by_hashtag
 
 log = logging.getLogger(__name__)
 
 BATCH_COLUMNS = ("label", "date", "count", "hashtag")
-# Lets a lookup skip every row group that lacks its hashtag; filters are as small as the data allows.
-BLOOM_FILTER = {"parquet.bloom.filter.enabled#hashtag": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 MISSING_CONDITIONS = ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND")
 
 
@@ -43,11 +42,6 @@ def new_version_name(name: str) -> str:
     return f"{name}__v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Default number of batch-view buckets: the session's shuffle partitions."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def build_batch_view(
     rows: DataFrame,
     root: str,
@@ -59,25 +53,13 @@ def build_batch_view(
 
     Rows are written unchanged (the build checks nothing). The data lies at
     ``root/name/<version>``; the version is registered as an external table.
-    ``buckets`` defaults to the session's ``spark.sql.shuffle.partitions``,
-    which a cluster sizes to its data, so a bucket stays near one shuffle
-    partition in size. Rows are hashed to buckets by hashtag; since the rows
-    are hourly counts, even the busiest hashtag holds one row per hour, so no
-    bucket is dominated by a hot hashtag's mention volume.
+    ``buckets`` follows from the size of the rows unless given. Rows are hashed to buckets by
+    hashtag; since the rows are hourly counts, even the busiest hashtag holds one row per hour,
+    so no bucket is dominated by a hot hashtag's mention volume.
     """
-    buckets = buckets or bucket_count(rows.sparkSession)
     version = version or new_version_name(name)
     path = os.path.join(root, name, version.rsplit("__", 1)[-1])
-    (
-        rows.select(*BATCH_COLUMNS)
-        .repartition(buckets, "hashtag")
-        .write.format("parquet")
-        .bucketBy(buckets, "hashtag")
-        .sortBy("hashtag", "date")
-        .options(**BLOOM_FILTER)
-        .option("path", path)
-        .saveAsTable(version)
-    )
+    by_hashtag.write(rows.select(*BATCH_COLUMNS), path, version, "date", buckets=buckets)
     return version
 
 

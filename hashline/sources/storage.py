@@ -1,7 +1,7 @@
-"""Folder listings on the cluster's file system.
+"""Folder listings and sizes on the cluster's file system.
 
-Listings go through the Hadoop file system of the session, so the same code
-works on a local folder, HDFS or an object store. Only folder names are read;
+They go through the Hadoop file system of the session, so the same code
+works on a local folder, HDFS or an object store. Only names and sizes are read;
 no data passes through the driver.
 """
 
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; empty when it is missing."""
     fs, hpath = _fs_and_path(spark, path)
