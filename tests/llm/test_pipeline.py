@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from hashline.llm import jobs
+from hashline.llm.scratch import stored
 
 
 def test_stages(spark, sf01):
@@ -14,7 +15,7 @@ def test_stages(spark, sf01):
     docs = jobs.documents(spark, sf01)
     columns, left = docs.columns, [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.stored(stage(spark, docs, sf01), "stage")
+        docs = stored(stage(spark, docs, sf01), "stage")
         assert docs.columns == columns
         left.append(docs.count())
     assert left == sorted(left, reverse=True) and len(set(left)) == 5
