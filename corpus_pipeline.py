@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashline.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality_rules
-from hashline.llm.scratch import stored
+from hashline.llm.scratch import stored_alone
 
 #: Tokens of the mix, as a share of all that are left when it is made.
 MIX_BUDGET = 0.9
@@ -55,9 +55,17 @@ STAGES = [
 ]
 
 
+def left_by(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The documents that ``stages`` leave, one after the other.
+
+    Each stage's result is stored, and then its input and intermediate tables are deleted.
+    """
+    if not stages:
+        return jobs.documents(spark, sf_dir)
+    *before, (name, stage) = stages
+    return stored_alone(spark, lambda: stage(spark, left_by(spark, sf_dir, before), sf_dir), name.replace(" ", "-"))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; returns the last one's result."""
-    docs = jobs.documents(spark, sf_dir)
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return STAGES[-1][1](spark, left_by(spark, sf_dir, STAGES[:-1]), sf_dir)
