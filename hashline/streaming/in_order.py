@@ -6,9 +6,13 @@ read, so that every post that arrived before it has been counted. Counts that ca
 newest request are kept by moment of arrival, because a request that is read later may still need
 the total without them; all others are kept as one number for each hashtag and day.
 
-Micro-batch ``N`` writes its counts, held requests and answers to ``<path>/batch_id=N/attempt=T``.
-It starts from what ``N - 1`` has written, so a replay after a restart gives the same answers, and
-no post is read twice.
+Micro-batch ``N`` writes what the next one needs to ``<path>/state/batch_id=N/attempt=T`` and then its
+answers to ``<path>/answers/batch_id=N/attempt=T``. It starts from what earlier ones have written, so a
+replay after a restart gives the same answers, and no post is read twice.
+
+Counts are kept in runs. Most micro-batches write the counts of their own posts only; every eighth
+merges the last eight into one run, every 64th the last 64, and so on. A count is thus written
+again a few times and not in every micro-batch, and there are never many runs to read.
 """
 
 import datetime as dt
@@ -20,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hashline import schemas
 from hashline.functions.timefmt import utc_day
 from hashline.operators.extract import mentions
 from hashline.operators.receipt import answers_from_steps, received_keys
+from hashline.operators.requests import restrict
+from hashline.plans.workspace import passing_dir
 from hashline.sources import storage
-from hashline.streaming.answers import ADAPTIVE
+from hashline.streaming.answers import ADAPTIVE, read_answers
 from hashline.streaming.dedup import once_per_id
 
 STEPS = "hashtag string, day string, at timestamp, n long"
@@ -33,6 +38,8 @@ HELD = "request_id long, args string, received timestamp"
 UPTO = "posts timestamp, requests timestamp"
 #: The arrival of counts that every request to come will see.
 ALWAYS = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+#: Runs of counts that are merged into one. A stream must keep to the value it began with.
+FAN = 8
 
 
 def one_feed(posts: DataFrame, requests: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
@@ -43,45 +50,71 @@ def one_feed(posts: DataFrame, requests: DataFrame, redelivery_horizon: str | No
     return said.unionByName(requests.withColumnRenamed("received", "at"), allowMissingColumns=True)
 
 
-def _tables(spark: SparkSession, folder: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Counts, held requests and how far both streams have been read, as a micro-batch left them."""
-    kinds = {"counts": STEPS, "held": HELD, "upto": UPTO}
-    if folder is None:
-        return tuple(spark.createDataFrame([], schema) for schema in kinds.values())
-    return tuple(spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in kinds.items())
+def run_start(last: int) -> int:
+    """The first micro-batch whose counts are in the run that ``last`` writes."""
+    size = 1
+    while (last + 1) % (size * FAN) == 0:
+        size *= FAN
+    return last + 1 - size
+
+
+def runs(first: int, last: int) -> list[int]:
+    """The micro-batches that wrote the counts of ``first`` to ``last``, each of them once."""
+    found = []
+    while last >= first:
+        found.append(last)
+        last = run_start(last) - 1
+    return found
+
+
+def _read(spark: SparkSession, path: str, table: str, schema: str, batch_ids: list[int]) -> DataFrame:
+    """A table of the state that some micro-batches left."""
+    if not batch_ids:
+        return spark.createDataFrame([], schema)
+    folders = {n: storage.newest_attempt(spark, os.path.join(path, "state", f"batch_id={n}"), "counts") for n in batch_ids}
+    if missing := [n for n, folder in folders.items() if folder is None]:
+        raise FileNotFoundError(f"{path} lacks the state of micro-batches {missing}")
+    return spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders.values()))
 
 
 def answer_in_order(path: str, batch_daily: Callable[[SparkSession], DataFrame]):
     """A ``foreachBatch`` function over :func:`one_feed`; ``batch_daily`` opens the batch view by day."""
 
+    def step(rows: DataFrame, batch_id: int) -> None:
+        spark, attempt = rows.sparkSession, f"batch_id={batch_id}/attempt={time.time_ns()}"
+        state = os.path.join(path, "state", attempt)
+        last = [batch_id - 1] if batch_id else []
+        is_post = F.col("request_id").isNull()
+        newest = rows.select(F.when(is_post, F.col("at")).alias("posts"), F.when(~is_post, F.col("at")).alias("requests"))
+        upto = _read(spark, path, "upto", UPTO, last).unionByName(newest)
+        upto.agg(F.max("posts").alias("posts"), F.max("requests").alias("requests")).write.parquet(f"{state}/upto")
+        upto = F.broadcast(spark.read.schema(UPTO).parquet(f"{state}/upto"))  # one row
+
+        asked = rows.where(~is_post).select("request_id", "args", F.col("at").alias("received"))
+        asked = _read(spark, path, "held", HELD, last).unionByName(asked)
+        asked = asked.join(upto).withColumn("ready", F.coalesce(F.col("received") < F.col("posts"), F.lit(False)))
+        asked.where("not ready").select("request_id", "args", "received").write.parquet(f"{state}/held")
+
+        new = rows.where(is_post).groupBy("hashtag", "day", "at").agg(F.count("*").alias("n"))
+        counts = lambda first: _read(spark, path, "counts", STEPS, runs(first, batch_id - 1)).unionByName(new)
+        settled = F.when(F.col("at") <= F.col("requests"), F.lit(ALWAYS)).otherwise(F.col("at"))
+        run = counts(run_start(batch_id)).join(upto).groupBy("hashtag", "day", settled.alias("at")).agg(F.sum("n").alias("n"))
+        run.write.parquet(f"{state}/counts")
+
+        ready = received_keys(asked.where("ready"))
+        found = answers_from_steps(ready, restrict(counts(0), ready), batch_daily(spark))
+        found.write.parquet(os.path.join(path, "answers", attempt))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before_setting = spark.conf.get(ADAPTIVE)
-        folder = os.path.join(path, f"batch_id={batch_id}", f"attempt={time.time_ns()}")
-        batch.write.parquet(f"{folder}/read")
-        spark.conf.set(ADAPTIVE, "true")  # the stream's own state is done with by now
-        try:
-            rows = spark.read.schema(batch.schema).parquet(f"{folder}/read")
-            root = path.rstrip("/")
-            counts, held, upto = _tables(spark, storage.newest_attempt(spark, f"{root}/batch_id={batch_id - 1}", "answers"))
-            is_post = F.col("request_id").isNull()
-            newest = rows.select(F.when(is_post, F.col("at")).alias("posts"), F.when(~is_post, F.col("at")).alias("requests"))
-            upto = upto.unionByName(newest).agg(F.max("posts").alias("posts"), F.max("requests").alias("requests"))
-            upto.write.parquet(f"{folder}/upto")
-            upto = F.broadcast(spark.read.schema(UPTO).parquet(f"{folder}/upto"))  # one row
-
-            new = rows.where(is_post).groupBy("hashtag", "day", "at").agg(F.count("*").alias("n"))
-            steps = counts.unionByName(new)
-            asked = held.unionByName(rows.where(~is_post).select("request_id", "args", F.col("at").alias("received")))
-            asked = asked.join(upto).withColumn("ready", F.coalesce(F.col("received") < F.col("posts"), F.lit(False)))
-            asked.where("not ready").select("request_id", "args", "received").write.parquet(f"{folder}/held")
-            settled = F.when(F.col("at") <= F.col("requests"), F.lit(ALWAYS)).otherwise(F.col("at"))
-            kept = steps.join(upto).groupBy("hashtag", "day", settled.alias("at")).agg(F.sum("n").alias("n"))
-            kept.write.parquet(f"{folder}/counts")
-            ready = received_keys(asked.where("ready"))
-            answers_from_steps(ready, steps, batch_daily(spark)).write.parquet(f"{folder}/answers")
-        finally:
-            spark.conf.set(ADAPTIVE, before_setting)
+        before = spark.conf.get(ADAPTIVE)
+        with passing_dir(spark, "feed") as folder:
+            batch.write.parquet(folder)
+            spark.conf.set(ADAPTIVE, "true")  # the stream's own state is done with by now
+            try:
+                step(spark.read.schema(batch.schema).parquet(folder), batch_id)
+            finally:
+                spark.conf.set(ADAPTIVE, before)
 
     return handle
 
@@ -99,23 +132,19 @@ def start_in_order(
     return writer.start()
 
 
-def _attempts(spark: SparkSession, path: str) -> list[str]:
-    root = path.rstrip("/")
-    batches = sorted(storage.keyed_subfolders(spark, root, "batch_id").items())
-    found = (storage.newest_attempt(spark, f"{root}/{name}", "answers") for _, name in batches)
-    return [folder for folder in found if folder]
-
+def read_in_order(spark: SparkSession, path: str, folded_path: str | None = None) -> DataFrame:
+    """All answers written so far: ``request_id, pos, hashtag, result``.
 
-def read_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """All answers written so far: ``request_id, pos, hashtag, result``."""
-    folders = [f"{folder}/answers" for folder in _attempts(spark, path)]
-    if not folders:
-        return spark.createDataFrame([], schemas.ANSWERS)
-    return spark.read.schema(schemas.ANSWERS).parquet(*folders)
+    ``<path>/answers`` can be folded by :func:`hashline.streaming.answers.fold_answers`.
+    """
+    return read_answers(spark, os.path.join(path, "answers"), folded_path)
 
 
 def answers_held(spark: SparkSession, path: str, batch_daily: DataFrame) -> DataFrame:
     """Answers to the requests still held back, for when no post is to come any more."""
-    folders = _attempts(spark, path)
-    counts, held, _ = _tables(spark, folders[-1] if folders else None)
-    return answers_from_steps(received_keys(held), counts, batch_daily)
+    root = os.path.join(path, "answers")
+    newest_first = sorted(storage.keyed_subfolders(spark, root, "batch_id").items(), reverse=True)
+    last = next((n for n, name in newest_first if storage.newest_attempt(spark, f"{root}/{name}")), -1)
+    keys = received_keys(_read(spark, path, "held", HELD, [last] if last >= 0 else []))
+    counts = _read(spark, path, "counts", STEPS, runs(0, last))
+    return answers_from_steps(keys, restrict(counts, keys), batch_daily)

@@ -57,8 +57,21 @@ def pieces(data, n):
     return [data[i : i + size] for i in range(0, len(data), size)]
 
 
-@pytest.mark.parametrize("post_files, request_files", [(6, 2), (2, 6)])
-def test_answers_do_not_depend_on_how_the_feed_is_cut(spark, scratch, tables, expected, post_files, request_files):
+def test_runs_hold_every_micro_batch_once():
+    written = {}
+    for last in range(600):
+        start = in_order.run_start(last)
+        written[last] = [*(n for run in in_order.runs(start, last - 1) for n in written[run]), last]
+        held = [n for run in in_order.runs(0, last) for n in written[run]]
+        assert sorted(held) == list(range(last + 1)) and len(in_order.runs(0, last)) <= 7 * 4
+    assert sum(map(len, written.values())) < 4 * 600  # each is written a few times at most
+
+
+@pytest.mark.parametrize("post_files, request_files, fan", [(6, 2, 8), (2, 6, 2), (7, 7, 2)])
+def test_answers_do_not_depend_on_how_the_feed_is_cut(
+    spark, scratch, tables, expected, monkeypatch, post_files, request_files, fan
+):
+    monkeypatch.setattr(in_order, "FAN", fan)
     root = os.path.join(scratch, f"in-order-{uuid.uuid4().hex[:8]}")
     posts, requests = feed()
     land = lambda name, schema, part: spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(os.path.join(root, name))
@@ -79,7 +92,10 @@ def test_answers_do_not_depend_on_how_the_feed_is_cut(spark, scratch, tables, ex
         written = rows(in_order.read_in_order(spark, os.path.join(root, "out")))
         assert set(before) <= set(written)  # an answer never changes
         before = written
-    held = rows(in_order.answers_held(spark, os.path.join(root, "out"), tables[2]))
+    out = os.path.join(root, "out")
+    assert answers.fold_answers(spark, os.path.join(out, "answers"), os.path.join(root, "folded")) > 0
+    assert rows(in_order.read_in_order(spark, out, os.path.join(root, "folded"))) == written
+    held = rows(in_order.answers_held(spark, out, tables[2]))
     assert held and sorted(written + held) == expected
 
 
