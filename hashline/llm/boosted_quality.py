@@ -114,6 +114,7 @@ def quality_scores(
 
     ``score`` is the chance that the label is 1, by the text alone; a null text scores like
     an empty one. Labels other than 0 and 1 and those of held-out ids train nothing.
+    Repeated rows each have a result, the same (but for rounding) where their texts are equal.
     """
     trees = train(labelled.sample(docs, labels, label, training_rows, id_col, text_col))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)

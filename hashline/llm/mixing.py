@@ -74,7 +74,7 @@ def mixed(
     of all tokens, and no document is taken more than ``epochs`` times. ``copies`` tells how
     often the mix has the document. A document never exceeds its leaf's budget, so each leaf
     may fall short by less than one document. Empty texts have no tokens and come with the
-    documents around them. The table of leaves is read on the driver; it has one row for each
+    documents around them. Repeated rows count as documents of their own. The table of leaves is read on the driver; it has one row for each
     source that weights could be given for.
     """
     levels = [f"level{i}" for i in range(len(tree))]

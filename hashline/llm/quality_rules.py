@@ -174,7 +174,8 @@ def judged(
 
     ``base_failed`` marks texts of fewer than 20 words or with more than 30 in 100 words in
     repeated windows. ``good`` is the calibrated chance that ``labels.quality`` is 1. A null
-    text has no words. Labels other than 0 and 1 are ignored.
+    text has no words. Labels other than 0 and 1 are ignored. Repeated rows each have a result,
+    the same (but for rounding) where their texts are equal.
     """
     model = trained(docs, labels, id_col, text_col, training_rows)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)

@@ -77,7 +77,8 @@ def judged(
 
     ``rules`` is a list short enough to stand in a query. A url without ``://``, or null, has
     an empty host and path, fits no rule, has no aliases and is allowed. Null html has no
-    links. Other columns are not read.
+    links. Repeated rows each have a result; pages that share an address share its aliases. Other
+    columns are not read.
     """
     aliases = stored(components(alias_links(pages, url_col, html_col)), "aliases")
     node = F.col("node")
