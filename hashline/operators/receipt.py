@@ -2,59 +2,52 @@
 
 Counting anew for every request would read a hashtag's mentions once per request. Mentions
 are instead counted by hour of arrival, and a running total gives each hour the count that
-came before it. A request then needs only the mentions that arrived within its own hour, so
-no task holds more of a hashtag than one day's mentions of one hour of arrival.
+came before it. Most of a timeline is then the same for all requests of an hour, and is put together
+once for them. Only days that the batch view doesn't have, and that were mentioned within that very
+hour, are counted for each request, from the mentions of these hours alone.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashline.functions.timefmt import hour_index, utc_day
+from hashline.functions.timefmt import day_of_hour_index, hour_index, utc_day
 from hashline.functions.timeline_json import timeline_json
 from hashline.operators.extract import mentions
-from hashline.operators.requests import ROWS_PER_TASK, join_to_keys, request_keys, restrict
-from hashline.operators.timelines import EMPTY_TIMELINE
+from hashline.operators.requests import ROWS_PER_TASK, request_keys, restrict
 
 KEY = ["request_id", "pos"]
+DAYS = "array<struct<day:string,cnt:bigint>>"
 
 
 def arrivals(said: DataFrame) -> DataFrame:
-    """``hashtag, day, at, n``: how many mentions of each day arrived at each moment.
+    """``hashtag, day, at, n``: that ``n`` mentions of a day arrived at a moment, in one row or several.
 
     ``said`` has ``post_id, pos, hashtag, ts, arrived``. Copies of a post count once, from the
-    first arrival on.
+    first arrival on. Few mentions share a moment, so adding them up here would only take memory.
     """
     once = said.groupBy("post_id", "pos", "hashtag", "ts").agg(F.min("arrived").alias("at"))
-    return once.groupBy("hashtag", utc_day(F.col("ts")).alias("day"), "at").agg(F.count("*").alias("n"))
+    return once.select("hashtag", utc_day(F.col("ts")).alias("day"), "at", F.lit(1).cast("long").alias("n"))
 
 
-def counts_at_receipt(keys: DataFrame, steps: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``request_id, pos, day, cnt``: mentions that had arrived by ``received``.
+def days_by_hour(hours: DataFrame, steps: DataFrame, batch_daily: DataFrame) -> DataFrame:
+    """``hashtag, hour, days``: what is known of a hashtag's days in each of ``hours``, as ``day, cnt, settled``.
 
-    ``keys`` has ``request_id, pos, hashtag, received`` and ``steps`` is a table of :func:`arrivals`.
-    A hashtag that more than ``rows_per_task`` keys name within an hour is spread over slots, and
-    its steps of that hour are copied to each of them.
+    ``hours`` has ``hashtag, hour``. The batch view's count settles a day before that of the hour. Any other
+    day has the mentions that had arrived when the hour began, and is settled if none came during it.
     """
-    asked = keys.withColumn("hour", hour_index(F.col("received")))
-    steps = steps.withColumn("hour", hour_index(F.col("at")))
-
-    # Every hour in which a hashtag is asked for gets a row for each of its days.
-    hours = asked.groupBy("hashtag", "hour").agg(F.ceil(F.count("*") / rows_per_task).alias("slots"))
-    wanted = steps.select("hashtag", "day").distinct().join(hours.drop("slots"), "hashtag").withColumn("n", F.lit(0).cast("long"))
-    hourly = steps.select("hashtag", "day", "hour", "n").unionByName(wanted).groupBy("hashtag", "day", "hour").agg(F.sum("n").alias("n"))
+    hourly = steps.groupBy("hashtag", "day", "hour").agg(F.sum("n").alias("n"))
+    days = hourly.groupBy("hashtag", "day").agg(F.min("hour").alias("began")).join(batch_daily, ["hashtag", "day"], "full")
+    hours = hours.withColumn("today", day_of_hour_index(F.col("hour")))
+    asked = days.join(hours, "hashtag").select(
+        "hashtag", "day", "hour", "began", F.when(F.col("day") < F.col("today"), F.col("cnt")).alias("batch"), F.lit(True).alias("asked")
+    )
+    asked = asked.where("batch is not null or hour >= began").drop("began")
+    both = hourly.unionByName(asked, allowMissingColumns=True).groupBy("hashtag", "day", "hour")
+    both = both.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.max("batch").alias("batch"), F.max("asked").alias("asked"))
     earlier = Window.partitionBy("hashtag", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hourly.select("hashtag", "day", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-
-    hot = F.broadcast(hours.where("slots > 1"))  # at most keys / rows_per_task rows
-    slots = F.coalesce("slots", F.lit(1))
-    spread = lambda rows: rows.join(hot, ["hashtag", "hour"], "left").withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1))).drop("slots")
-    own = F.pmod(F.xxhash64("request_id", "pos"), slots)
-    asked = asked.join(hot, ["hashtag", "hour"], "left").withColumn("slot", own).drop("slots")
-    asked = asked.join(spread(before), ["hashtag", "hour", "slot"]).withColumnRenamed("received", "at")
-    up_to = Window.partitionBy("hashtag", "day", "hour", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    both = asked.unionByName(spread(steps), allowMissingColumns=True)
-    counted = both.withColumn("cnt", F.col("before") + F.coalesce(F.sum("n").over(up_to), F.lit(0)))
-    return counted.where("request_id is not null and cnt > 0").select(*KEY, "day", "cnt")
+    known = both.withColumn("cnt", F.coalesce("batch", F.sum("n").over(earlier), F.lit(0))).where("asked")
+    day = F.struct("day", "cnt", (F.col("batch").isNotNull() | (F.col("n") == 0)).alias("settled"))
+    return known.groupBy("hashtag", "hour").agg(F.collect_list(day).alias("days"))
 
 
 def received_keys(requests: DataFrame) -> DataFrame:
@@ -68,17 +61,37 @@ def answers_from_steps(
 ) -> DataFrame:
     """``request_id, pos, hashtag, result``: each key's timeline at the request's ``received``.
 
-    Live counts are those of :func:`counts_at_receipt`. The batch side holds the days before
-    the day of receipt, and its count replaces the live one.
+    ``keys`` has ``request_id, pos, hashtag, received`` and ``steps`` is a table of :func:`arrivals`.
+    The batch side holds the days before the day of receipt, and its count replaces the live one.
+    A hashtag that more than ``rows_per_task`` keys name within an hour is spread over slots, and
+    what is known of that hour is copied to each of them.
     """
-    live = counts_at_receipt(keys, steps, rows_per_task).withColumn("batch", F.lit(None).cast("long"))
-    batch = join_to_keys(keys, restrict(batch_daily, keys)).where(F.col("day") < utc_day(F.col("received")))
-    batch = batch.select(*KEY, "day", F.lit(None).cast("long").alias("cnt"), F.col("cnt").alias("batch"))
-    days = live.unionByName(batch).groupBy(*KEY, "day").agg(F.coalesce(F.max("batch"), F.max("cnt")).alias("cnt"))
-    timelines = days.groupBy(*KEY).agg(timeline_json(F.collect_list(F.struct("day", "cnt"))).alias("result"))
-    return keys.join(timelines, KEY, "left").select(
-        *KEY, "hashtag", F.coalesce("result", F.lit(EMPTY_TIMELINE)).alias("result")
+    asked = keys.withColumn("hour", hour_index(F.col("received")))
+    steps = steps.withColumn("hour", hour_index(F.col("at")))
+    hours = asked.groupBy("hashtag", "hour").agg(F.ceil(F.count("*") / rows_per_task).alias("slots"))
+
+    hot = F.broadcast(hours.where("slots > 1"))  # at most keys / rows_per_task rows
+    slots = F.coalesce("slots", F.lit(1))
+    spread = lambda rows: rows.join(hot, ["hashtag", "hour"], "left").withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1))).drop("slots")
+    own = F.pmod(F.xxhash64("request_id", "pos"), slots)
+    asked = asked.join(hot, ["hashtag", "hour"], "left").withColumn("slot", own).drop("slots")
+    days = days_by_hour(hours.drop("slots"), steps, batch_daily)
+    known = asked.join(spread(days), ["hashtag", "hour", "slot"], "left")
+
+    place = ["hashtag", "hour", "slot", "day"]
+    changing = known.withColumn("open", F.explode(F.filter("days", lambda d: ~d["settled"])))
+    moments = changing.select(*KEY, *place[:3], "open.day", F.col("open.cnt").alias("before"), F.col("received").alias("at"))
+    within = spread(steps.join(hours.drop("slots"), ["hashtag", "hour"], "left_semi")).select(*place, "at", "n")
+    up_to = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    counted = moments.unionByName(within, allowMissingColumns=True).withColumn(
+        "cnt", F.col("before") + F.coalesce(F.sum("n").over(up_to), F.lit(0))
     )
+    counted = counted.where("request_id is not null and cnt > 0")
+    counted = counted.groupBy(*KEY).agg(F.collect_list(F.struct("day", "cnt")).alias("counted"))
+
+    settled = F.transform(F.filter("days", lambda d: d["settled"]), lambda d: F.struct(d["day"].alias("day"), d["cnt"].alias("cnt")))
+    both = F.concat(*(F.coalesce(c, F.array().cast(DAYS)) for c in (settled, F.col("counted"))))
+    return known.join(counted, KEY, "left").select(*KEY, "hashtag", timeline_json(both).alias("result"))
 
 
 def answers_at_receipt(

@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from hashline import schemas
+from hashline.functions.timefmt import hour_index_of_datetime
 from hashline.operators import receipt
 from hashline.sources import storage
 from hashline.streaming import answers, in_order, sources
@@ -51,6 +52,17 @@ def test_spread_hashtags_have_the_same_answers(tables, expected):
     assert expected and rows(receipt.answers_at_receipt(requests, posts, batch, rows_per_task=3)) == expected
 
 
+def test_what_is_known_of_an_hour_is_put_together_once(spark):
+    hour = hour_index_of_datetime(START)
+    steps = [("a", "20240302", hour - 30, 2), ("a", "20240303", hour - 1, 4), ("a", "20240304", hour - 1, 1), ("a", "20240304", hour, 3), ("b", "20240304", hour, 1)]
+    steps = spark.createDataFrame(steps, "hashtag string, day string, hour long, n long")
+    batch = spark.createDataFrame([("a", "20240301", 5), ("a", "20240303", 0), ("a", "20240304", 9)], schemas.DAILY_COUNTS)
+    hours = spark.createDataFrame([("a", hour), ("a", hour - 1), ("c", hour)], "hashtag string, hour long")
+    known = {(r.hashtag, r.hour): sorted(map(tuple, r.days)) for r in receipt.days_by_hour(hours, steps, batch).collect()}
+    days = [("20240301", 5, True), ("20240302", 2, True), ("20240303", 0, True)]
+    assert known == {("a", hour): [*days, ("20240304", 1, False)], ("a", hour - 1): [*days, ("20240304", 0, False)]}
+
+
 def pieces(data, n):
     """``data`` in ``n`` runs that keep its order."""
     size = -(-len(data) // n)
