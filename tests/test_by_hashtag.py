@@ -46,3 +46,11 @@ def test_a_passing_folder_goes_even_if_its_work_fails(spark):
             assert os.path.isdir(folder)
             1 / 0
     assert not os.path.exists(folder)
+
+
+def test_rows_that_take_little_room_get_buckets_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(by_hashtag, "BUCKET_ROWS", 5_000)
+    name = f"by_hashtag_{uuid.uuid4().hex[:8]}"
+    rows = spark.range(20_000).selectExpr("concat('tag', id % 500) as hashtag", "1 as value")
+    by_hashtag.write(rows, os.path.join(scratch, name), name, "value")
+    assert buckets_of(spark, name) == 4 and spark.table(name).count() == 20_000
