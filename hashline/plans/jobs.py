@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashline.functions.text import HASHTAG_MARK
 from hashline.functions.timefmt import hour_index
 from hashline.operators import authors, counts, extract, merge, ranges, receipt, related, requests as req, timelines
 from hashline.plans import cycle, pairs, views
@@ -416,8 +417,12 @@ def batch_view_publish(spark: SparkSession, tables_dir: str, buckets: int | None
 
 
 def rebuild_rows(posts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Batch-view rows recounted from archived posts of complete hours."""
-    hourly = counts.hourly_mention_counts(extract.unique_mentions(counts.complete_hours(posts, as_of)))
+    """Batch-view rows recounted from archived posts of complete hours.
+
+    Copies are removed before posts are split: a post takes less memory than its mentions.
+    """
+    tagged = counts.complete_hours(posts, as_of).where(F.col("tweet").contains(HASHTAG_MARK))
+    hourly = counts.hourly_mention_counts(extract.mentions(extract.unique_posts(tagged, "ts", "tweet")))
     return hourly.select(
         F.lit("hour").alias("label"), "date", F.col("count").cast("int").alias("count"), "hashtag"
     )
