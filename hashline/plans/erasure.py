@@ -49,9 +49,11 @@ def replaced_files(spark: SparkSession, root: str) -> DataFrame:
 def without_erased_authors(posts: DataFrame, root: str) -> DataFrame:
     """Posts, as a table or a stream, without those of erased authors; start the streams from it.
 
-    A stream keeps the list that it started with.
+    A stream keeps the list that it started with. Every task gets the list, which has one row for each
+    erased author, so that posts aren't shuffled for it.
     """
-    return posts.join(_state(posts.sparkSession, root)["authors"], "user_id", "left_anti").select(posts.columns)
+    erased = F.broadcast(_state(posts.sparkSession, root)["authors"])
+    return posts.join(erased, "user_id", "left_anti").select(posts.columns)
 
 
 def without_erased_mentions(live: DataFrame, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hashline.plans import reference_sql as ref
 from hashline.sources import batch_view, tables
 from hashline.streaming import archive
 from tests.conftest import assert_same_rows, duck_over
+from tests.test_plans import plan_of
 
 UTC = dt.timezone.utc
 END = dt.datetime(2024, 4, 8, tzinfo=UTC)
@@ -112,3 +113,15 @@ def test_all_views_match_sql(spark, scratch, size, request):
     assert system.erase(902134567788120001)
     for daily in system.daily():
         assert_same_rows(daily.select("hashtag", "day", F.col("cnt").cast("long")), duck_over(folder), ref.DAILY_COUNTS_WITHOUT_AUTHOR)
+
+
+def test_posts_are_not_shuffled_to_keep_erased_authors_out(spark, scratch):
+    posts = spark.createDataFrame(ROWS, schemas.POSTS)
+    automatic = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(automatic)
+    spark.conf.set(automatic, "-1")
+    try:
+        plan = plan_of(erasure.without_erased_authors(posts, os.path.join(scratch, "nothing-erased")))
+    finally:
+        spark.conf.set(automatic, before)
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
