@@ -34,20 +34,27 @@ def days_by_hour(hours: DataFrame, steps: DataFrame, batch_daily: DataFrame) ->
 
     ``hours`` has ``hashtag, hour``. The batch view's count settles a day before that of the hour. Any other
     day has the mentions that had arrived when the hour began, and is settled if none came during it.
+
+    All that came in for a day is one value, and all days of a hashtag are one too. Their size follows the hours
+    that the data covers and not the number of mentions, and no row is made for each day of each hour.
     """
     hourly = steps.groupBy("hashtag", "day", "hour").agg(F.sum("n").alias("n"))
-    days = hourly.groupBy("hashtag", "day").agg(F.min("hour").alias("began")).join(batch_daily, ["hashtag", "day"], "full")
-    hours = hours.withColumn("today", day_of_hour_index(F.col("hour")))
-    asked = days.join(hours, "hashtag").select(
-        "hashtag", "day", "hour", "began", F.when(F.col("day") < F.col("today"), F.col("cnt")).alias("batch"), F.lit(True).alias("asked")
+    live = hourly.groupBy("hashtag", "day").agg(
+        F.min("hour").alias("began"), F.max("hour").alias("ended"), F.sum("n").alias("total"), F.collect_list(F.struct("hour", "n")).alias("came")
+    )
+    day = F.struct("day", "began", "ended", "total", "came", F.col("cnt").alias("batch"))
+    days = live.join(batch_daily, ["hashtag", "day"], "full").groupBy("hashtag").agg(F.collect_list(day).alias("days"))
+
+    hour, today = F.col("hour"), F.col("today")
+    in_batch = lambda d: d["batch"].isNotNull() & (d["day"] < today)
+    earlier = lambda d: F.aggregate(F.filter(d["came"], lambda c: c["hour"] < hour), F.lit(0).cast("long"), lambda n, c: n + c["n"])
+    count = lambda d: F.when(in_batch(d), d["batch"]).when(d["ended"] < hour, d["total"]).otherwise(earlier(d))
+    settled = lambda d: in_batch(d) | (d["ended"] < hour) | ~F.exists(d["came"], lambda c: c["hour"] == hour)
+    known = F.transform(
+        F.filter("days", lambda d: in_batch(d) | (d["began"] <= hour)),
+        lambda d: F.struct(d["day"].alias("day"), count(d).alias("cnt"), settled(d).alias("settled")),
     )
-    asked = asked.where("batch is not null or hour >= began").drop("began")
-    both = hourly.unionByName(asked, allowMissingColumns=True).groupBy("hashtag", "day", "hour")
-    both = both.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.max("batch").alias("batch"), F.max("asked").alias("asked"))
-    earlier = Window.partitionBy("hashtag", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    known = both.withColumn("cnt", F.coalesce("batch", F.sum("n").over(earlier), F.lit(0))).where("asked")
-    day = F.struct("day", "cnt", (F.col("batch").isNotNull() | (F.col("n") == 0)).alias("settled"))
-    return known.groupBy("hashtag", "hour").agg(F.collect_list(day).alias("days"))
+    return hours.withColumn("today", day_of_hour_index(hour)).join(days, "hashtag").select("hashtag", "hour", known.alias("days"))
 
 
 def received_keys(requests: DataFrame) -> DataFrame:

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hashline.functions.text import HASHTAG_MARK
 from hashline.functions.timefmt import utc_day
 from hashline.operators.extract import mentions
 from hashline.operators.receipt import answers_from_steps, received_keys
-from hashline.operators.requests import restrict
+from hashline.operators.requests import requested_tags, restrict
 from hashline.plans.workspace import passing_dir
 from hashline.sources import storage
 from hashline.streaming.answers import ADAPTIVE, read_answers
@@ -44,7 +45,8 @@ FAN = 8
 
 def one_feed(posts: DataFrame, requests: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Both streams as one: ``hashtag, day, at`` of mentions, ``request_id, args, at`` of requests."""
-    posts = once_per_id(posts.select("post_id", "ts", "tweet", "arrived"), "post_id", "arrived", redelivery_horizon)
+    posts = posts.where(F.col("tweet").contains(HASHTAG_MARK)).select("post_id", "ts", "tweet", "arrived")
+    posts = once_per_id(posts, "post_id", "arrived", redelivery_horizon)
     said = mentions(posts, carry=("ts", "arrived")).select("hashtag", utc_day(F.col("ts")).alias("day"), F.col("arrived").alias("at"))
     requests = once_per_id(requests.select("request_id", "args", "received"), "request_id", "received", redelivery_horizon)
     return said.unionByName(requests.withColumnRenamed("received", "at"), allowMissingColumns=True)
@@ -77,10 +79,16 @@ def _read(spark: SparkSession, path: str, table: str, schema: str, batch_ids: li
     return spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders.values()))
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` written to ``folder`` and read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def answer_in_order(path: str, batch_daily: Callable[[SparkSession], DataFrame]):
     """A ``foreachBatch`` function over :func:`one_feed`; ``batch_daily`` opens the batch view by day."""
 
-    def step(rows: DataFrame, batch_id: int) -> None:
+    def step(rows: DataFrame, batch_id: int, folder: str) -> None:
         spark, attempt = rows.sparkSession, f"batch_id={batch_id}/attempt={time.time_ns()}"
         state = os.path.join(path, "state", attempt)
         last = [batch_id - 1] if batch_id else []
@@ -95,24 +103,28 @@ def answer_in_order(path: str, batch_daily: Callable[[SparkSession], DataFrame])
         asked = asked.join(upto).withColumn("ready", F.coalesce(F.col("received") < F.col("posts"), F.lit(False)))
         asked.where("not ready").select("request_id", "args", "received").write.parquet(f"{state}/held")
 
-        new = rows.where(is_post).groupBy("hashtag", "day", "at").agg(F.count("*").alias("n"))
+        # Few mentions share a moment, so they are added up only where counts are.
+        new = rows.where(is_post).select("hashtag", "day", "at", F.lit(1).cast("long").alias("n"))
         counts = lambda first: _read(spark, path, "counts", STEPS, runs(first, batch_id - 1)).unionByName(new)
         settled = F.when(F.col("at") <= F.col("requests"), F.lit(ALWAYS)).otherwise(F.col("at"))
         run = counts(run_start(batch_id)).join(upto).groupBy("hashtag", "day", settled.alias("at")).agg(F.sum("n").alias("n"))
         run.write.parquet(f"{state}/counts")
 
-        ready = received_keys(asked.where("ready"))
-        found = answers_from_steps(ready, restrict(counts(0), ready), batch_daily(spark))
+        # Both are read several times. From the size of the stored hashtags, Spark sees whether it can send
+        # them to the counts, which then aren't shuffled to find those that are asked for.
+        ready = _stored(received_keys(asked.where("ready")), f"{folder}/keys")
+        tags = _stored(requested_tags(ready), f"{folder}/hashtags")
+        found = answers_from_steps(ready, restrict(counts(0), tags), restrict(batch_daily(spark), tags))
         found.write.parquet(os.path.join(path, "answers", attempt))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = spark.conf.get(ADAPTIVE)
         with passing_dir(spark, "feed") as folder:
-            batch.write.parquet(folder)
+            rows = _stored(batch, f"{folder}/rows")
             spark.conf.set(ADAPTIVE, "true")  # the stream's own state is done with by now
             try:
-                step(spark.read.schema(batch.schema).parquet(folder), batch_id)
+                step(rows, batch_id, folder)
             finally:
                 spark.conf.set(ADAPTIVE, before)
 

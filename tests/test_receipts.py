@@ -63,6 +63,32 @@ def test_what_is_known_of_an_hour_is_put_together_once(spark):
     assert known == {("a", hour): [*days, ("20240304", 1, False)], ("a", hour - 1): [*days, ("20240304", 0, False)]}
 
 
+def test_an_hour_without_mentions_has_the_count_that_came_before_it(spark):
+    hour = hour_index_of_datetime(START)
+    steps = [("a", "20240304", hour - 3, 2), ("a", "20240304", hour - 2, 1), ("a", "20240304", hour + 1, 5), ("a", "20240305", hour + 1, 1)]
+    steps = spark.createDataFrame(steps, "hashtag string, day string, hour long, n long")
+    hours = spark.createDataFrame([("a", h) for h in (hour - 4, hour, hour + 1, hour + 2)], "hashtag string, hour long")
+    found = receipt.days_by_hour(hours, steps, spark.createDataFrame([], schemas.DAILY_COUNTS)).collect()
+    known = {r.hour - hour: sorted(map(tuple, r.days)) for r in found if r.days}
+    assert known == {
+        0: [("20240304", 3, True)],
+        1: [("20240304", 3, False), ("20240305", 0, False)],
+        2: [("20240304", 8, True), ("20240305", 1, True)],
+    }
+
+
+def test_posts_without_a_hashtag_are_not_kept_in_the_state(spark, scratch):
+    root = os.path.join(scratch, f"state-{uuid.uuid4().hex[:8]}")
+    posts, requests = feed()
+    spark.createDataFrame(posts, schemas.POSTS).write.parquet(os.path.join(root, "posts"))
+    spark.createDataFrame(requests, schemas.REQUESTS).write.parquet(os.path.join(root, "requests"))
+    both = in_order.one_feed(sources.post_stream(spark, os.path.join(root, "posts")), sources.request_stream(spark, os.path.join(root, "requests")))
+    query = both.writeStream.format("noop").option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    kept = max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress)
+    assert kept == len({p[0] for p in posts if "#" in (p[5] or "")}) + len({r[0] for r in requests})
+
+
 def pieces(data, n):
     """``data`` in ``n`` runs that keep its order."""
     size = -(-len(data) // n)
